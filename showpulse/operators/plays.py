@@ -38,7 +38,7 @@ def filter_market(plays: DataFrame, market: int | None = None) -> DataFrame:
 def exclude_internal_traffic(plays: DataFrame, internal: DataFrame) -> DataFrame:
     """Drop plays whose address equals a listed one exactly; NULL addresses stay."""
     addresses = internal.select(F.col("ip_address").alias("device_ip"))
-    return plays.join(addresses, on="device_ip", how="left_anti")
+    return plays.join(addresses, on="device_ip", how="left_anti").select(*plays.columns)
 
 
 def join_show_catalog(plays: DataFrame, shows: DataFrame) -> DataFrame:
