@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from showpulse import schemas
-from showpulse.plans.log_quality import first_deliveries
+from showpulse.plans.log_quality import DEDUPE_PLAY_LOG_SQL, first_deliveries
 from showpulse.session import parquet_exists
 from showpulse.streaming.common import (job_dirs, overwrite_partitions, log_stream,
                                         run_until_caught_up)
@@ -40,3 +40,7 @@ def stream_dedupe_plays(spark: SparkSession, tables_dir: str, source: str | None
     if not parquet_exists(spark, out_dir):
         return spark.createDataFrame([], schemas.PLAY_LOG)
     return spark.read.schema(OUT_SCHEMA).parquet(out_dir).select(*schemas.PLAY_LOG_COLUMNS)
+
+
+# Reference SQL (DuckDB): the stream's final output is the batch deduplication.
+STREAM_DEDUPE_PLAYS_SQL = DEDUPE_PLAY_LOG_SQL

@@ -28,3 +28,7 @@ def stream_ingest_play_log(spark: SparkSession, tables_dir: str, source: str | N
     if not parquet_exists(spark, table):
         return spark.createDataFrame([], schemas.PLAY_LOG).withColumn("play_date", F.lit(None).cast("date"))
     return spark.read.parquet(table).select(*schemas.PLAY_LOG_COLUMNS, "play_date")
+
+
+# Reference SQL (DuckDB): every log row once, with its play date.
+STREAM_INGEST_PLAY_LOG_SQL = "SELECT *, CAST(playback_start AS DATE) AS play_date FROM play_log"

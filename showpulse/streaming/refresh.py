@@ -8,6 +8,7 @@ from showpulse import schemas
 from showpulse.functions.payloads import encode_ranking
 from showpulse.functions.periods import DEFAULT_NAMESPACE, in_week, week_start
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
+from showpulse.plans.calendar import WEEKLY_RANKINGS_SQL
 from showpulse.plans.popularity import market_slices, rank_shows
 from showpulse.session import parquet_exists
 from showpulse.sources import result_store
@@ -71,3 +72,8 @@ def refresh_popularity(spark: SparkSession, tables_dir: str, source: str | None
                                          "show_id bigint, viewers bigint, sessions bigint, duration_minutes double")
     return spark.read.parquet(rankings_dir).select(
         "week_start", "market", "rank", "show_title", "show_id", "viewers", "sessions", "duration_minutes")
+
+
+# Reference SQL (DuckDB): once every file is consumed the stream holds the
+# batch weekly rankings.
+REFRESH_POPULARITY_SQL = WEEKLY_RANKINGS_SQL

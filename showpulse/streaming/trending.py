@@ -60,3 +60,23 @@ def live_trending_shows(spark: SparkSession, tables_dir: str, source: str | None
         return spark.createDataFrame([], "hour_start timestamp_ntz, rank int, show_title string, show_id bigint, "
                                          "viewers bigint")
     return spark.read.parquet(out_dir).select(*RESULT_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the final hourly result.
+LIVE_TRENDING_SHOWS_SQL = """
+WITH joined AS (
+  SELECT l.*, s.show_id, s.show_title FROM play_log l JOIN show_content s ON l.content_id = s.content_id
+  WHERE l.event_type_id = 1000 AND l.playback_start IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM internal_traffic i WHERE i.ip_address = l.device_ip)
+),
+agg AS (
+  SELECT date_trunc('hour', playback_start) AS hour_start, show_title, show_id,
+         count(DISTINCT device_id) AS viewers
+  FROM joined GROUP BY ALL
+)
+SELECT hour_start,
+       CAST(row_number() OVER (PARTITION BY hour_start
+            ORDER BY viewers DESC, show_id ASC NULLS LAST, show_title ASC NULLS LAST) AS INTEGER) AS rank,
+       show_title, show_id, viewers
+FROM agg QUALIFY rank <= 5
+"""
