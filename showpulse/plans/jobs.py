@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from showpulse.functions.payloads import RANKING_FIELDS, encode_ranking
-from showpulse.functions.periods import bound_timestamp, market_label, result_key
+from showpulse.functions.periods import bound_timestamp, market_label, result_key, slice_label
 from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
 from showpulse.plans.popularity import DEFAULT_END, DEFAULT_START, show_plays, rank_shows
@@ -86,19 +86,17 @@ def period_audience(t: Tables, specs: DataFrame) -> DataFrame:
     """Show audience of every (start_ts, end_ts, market) period at once.
 
     ``market`` is ``global`` or a market id as text.  Periods are expanded to
-    the dates they cover and joined to plays on the play date (and market);
-    the exact bounds are applied after the join.
+    the dates they cover; each play is keyed once by (date, ``global``) and
+    once by (date, its market), so one equi-join on (date, market) meets every
+    period containing the play.  The exact bounds are applied after the join.
     """
     plays = join_show_catalog(qualifying_plays(t.play_log, t.internal_traffic), t.show_content)
-    plays = plays.withColumn("play_date", F.to_date("playback_start")).select(
-        "play_date", "dma_id", "playback_start", "device_id", "session_id", "duration_s", *m.SHOW_KEY)
+    plays = plays.select(F.to_date("playback_start").alias("play_date"), "playback_start", "device_id",
+                         "session_id", "duration_s", *m.SHOW_KEY,
+                         F.explode(F.array_compact(F.array(F.lit("global"), slice_label("dma_id")))).alias("market"))
     days = (specs.where(F.col("start_ts") <= F.col("end_ts"))
             .select(*SPEC, F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts"))).alias("play_date")))
-    everywhere = days.where(F.col("market") == "global").join(plays, "play_date")
-    one_market = (days.where(F.col("market") != "global").withColumn("dma_id", F.col("market").cast("int"))
-                  .join(plays, ["play_date", "dma_id"]))
-    cols = [*SPEC, "playback_start", "device_id", "session_id", "duration_s", *m.SHOW_KEY]
-    tagged = everywhere.select(*cols).unionByName(one_market.select(*cols))
+    tagged = days.join(plays, ["play_date", "market"])
     inside = tagged.where(F.col("playback_start").between(F.col("start_ts"), F.col("end_ts")))
     return m.show_audience(inside, by=SPEC)
 
@@ -108,13 +106,14 @@ def _plan_runs(t: Tables):
     runs = checked_runs(t.job_runs)
     valid = runs.where(F.col("reason").isNull())
     specs = valid.where(F.col("item_count") > 0).select(*SPEC).distinct()
-    audience = period_audience(t, specs)
-    groups = audience.groupBy(*SPEC).agg(F.count(F.lit(1)).alias("groups"))
+    ranked = m.rank_all(period_audience(t, specs), m.show_order(), by=SPEC)
+    # Group counts come from the same ranked rows, so the log is read and
+    # aggregated once for both the sizes and the rankings.
+    groups = ranked.groupBy(*SPEC).agg(F.max("rank").alias("groups"))
     sized = runs.join(groups, SPEC, "left").withColumn(
         "rows_count",
         F.when(F.col("reason").isNull(),
                F.least(F.col("item_count"), F.coalesce(F.col("groups"), F.lit(0))).cast("long")))
-    ranked = m.rank_all(audience, m.show_order(), by=SPEC)
     return sized, ranked
 
 
