@@ -207,3 +207,33 @@ WHERE c.rank <= 10 AND c.week_start BETWEEN DATE '2024-01-08' AND DATE '2024-03-
   AND NOT EXISTS (SELECT 1 FROM ranked p WHERE p.rank <= 10 AND p.week_start = c.week_start - INTERVAL 7 DAY
                   AND p.show_id IS NOT DISTINCT FROM c.show_id AND p.show_title IS NOT DISTINCT FROM c.show_title)
 """
+
+
+def show_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week and show: viewers, how many watch it again the next week, and their share.
+
+    Each (show, device, week) is kept once, then matched to the same show and
+    device one week later: an equi-join, exact at any audience size.
+    """
+    plays = weekly_show_plays(Tables(spark, tables_dir)).where(F.col("device_id").isNotNull())
+    seen = plays.select("week_start", *m.SHOW_KEY, "device_id").distinct()
+    later = seen.select(F.date_sub("week_start", 7).alias("week_start"), *m.SHOW_KEY, "device_id",
+                        F.lit(True).alias("returned"))
+    cond = _null_safe("a", "b", ["week_start", "device_id"] + m.SHOW_KEY)
+    matched = seen.alias("a").join(later.alias("b"), cond, "left").select(
+        "a.week_start", "a.show_title", "a.show_id", F.coalesce("b.returned", F.lit(False)).alias("returned"))
+    return (matched.groupBy("week_start", *m.SHOW_KEY)
+            .agg(F.count(F.lit(1)).alias("viewers"), F.count(F.when(F.col("returned"), True)).alias("returning"))
+            .withColumn("retention", F.col("returning") / F.col("viewers")))
+
+
+SHOW_RETENTION_SQL = f"""
+WITH {_WEEKLY},
+seen AS (SELECT DISTINCT week_start, show_title, show_id, device_id FROM weekly WHERE device_id IS NOT NULL)
+SELECT a.week_start, a.show_title, a.show_id, count(*) AS viewers,
+       count(b.device_id) AS returning, count(b.device_id) / count(*) AS retention
+FROM seen a LEFT JOIN seen b
+  ON b.week_start = a.week_start + INTERVAL 7 DAY AND b.device_id = a.device_id
+ AND b.show_id IS NOT DISTINCT FROM a.show_id AND b.show_title IS NOT DISTINCT FROM a.show_title
+GROUP BY ALL
+"""
