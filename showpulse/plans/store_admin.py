@@ -91,6 +91,32 @@ def drop_results(spark: SparkSession, tables_dir: str, store_dir: str | None = N
     return report
 
 
+def glob_matches(patterns: DataFrame, keys: DataFrame, pattern_col: str = "arg") -> DataFrame:
+    """Pairs of a pattern row and a key row whose ``cache_key`` matches the glob.
+
+    Patterns without wildcards join on the whole key, and patterns whose first
+    ``:``-separated segment is literal join on that segment; both are
+    equi-joins.  Only patterns with a wildcard in the first segment (or NULL,
+    matching everything) are compared with every key.
+    """
+    pat = F.col(pattern_col)
+    star, mark = F.instr(pat, "*"), F.instr(pat, "?")
+    first_wild = F.least(F.when(star > 0, star), F.when(mark > 0, mark))
+    colon = F.instr(pat, ":")
+    kind = (F.when(pat.isNotNull() & first_wild.isNull(), "exact")
+            .when(pat.isNotNull() & (colon > 0) & (colon < first_wild), "segment")
+            .otherwise("scan"))
+    tagged = patterns.withColumn("_kind", kind).withColumn("_segment", F.substring_index(pat, ":", 1))
+    exact = tagged.where(F.col("_kind") == "exact").join(
+        keys, F.col(pattern_col) == keys["cache_key"])
+    seg_keys = keys.withColumn("_segment", F.substring_index("cache_key", ":", 1))
+    segment = (tagged.where(F.col("_kind") == "segment").join(seg_keys, "_segment")
+               .where(matches_glob(F.col("cache_key"), F.col(pattern_col))))
+    scan = tagged.where(F.col("_kind") == "scan").join(keys, matches_glob(keys["cache_key"], F.col(pattern_col)))
+    cols = patterns.columns + [c for c in keys.columns if c not in patterns.columns]
+    return exact.select(*cols).unionByName(segment.select(*cols)).unionByName(scan.select(*cols))
+
+
 def run_cache_commands(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply ``keys``, ``get``, ``delete`` and ``stats`` commands in command order.
 
@@ -140,12 +166,10 @@ def run_cache_commands(spark: SparkSession, tables_dir: str, store_dir: str | No
     # keys: present keys matching the glob, sorted, cut to the limit.
     keys_cmds = cmds.where(F.col("op") == "keys")
     valid_limit = F.col("max_keys").isNull() | F.col("max_keys").between(1, MAX_LISTED_KEYS)
-    listing = keys_cmds.where(valid_limit).alias("c").join(
-        state.alias("s"),
-        matches_glob(F.col("s.cache_key"), F.col("c.arg"))
-        & (F.col("s.deleted_at").isNull() | (F.col("s.deleted_at") > F.col("c.cmd_id"))))
-    numbered = listing.select("c.cmd_id", "c.max_keys", "s.cache_key", F.row_number().over(
-        Window.partitionBy("c.cmd_id").orderBy("s.cache_key")).alias("pos"))
+    listing = glob_matches(keys_cmds.where(valid_limit), state).where(
+        F.col("deleted_at").isNull() | (F.col("deleted_at") > F.col("cmd_id")))
+    numbered = listing.select("cmd_id", "max_keys", "cache_key", F.row_number().over(
+        Window.partitionBy("cmd_id").orderBy("cache_key")).alias("pos"))
     cut = numbered.where(F.col("max_keys").isNull() | (F.col("pos") <= F.col("max_keys")))
     lists = cut.groupBy("cmd_id").agg(F.array_sort(F.collect_list("cache_key")).alias("found_keys"))
     keys_out = keys_cmds.join(lists, "cmd_id", "left").select(

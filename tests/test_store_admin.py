@@ -69,3 +69,14 @@ def test_decoded_elements_and_validation(spark):
     valid = {r.cache_key: r.valid for r in store_admin.validate_items(spark, tables).collect()}
     bad = {r.cache_key for r in entries.where(F.col("payload").isin("", "{bad", "[]", "null", "[1, 2]")).collect()}
     assert bad and not any(valid[k] for k in bad)
+
+
+def test_commands_on_the_given_tables_match_simulation(spark):
+    for scale in ("sf0.01", "odd"):
+        tables = data_dir(scale)
+        entries = [(r.cache_key, r.payload) for r in spark.read.parquet(f"{tables}/cache_entries.parquet").collect()]
+        commands = [(r.cmd_id, r.op, r.arg, r.max_keys)
+                    for r in spark.read.parquet(f"{tables}/cache_commands.parquet").collect()]
+        got = {r.cmd_id: (r.status, r["keys"], r.value, r.key_count, r.size_mib)
+               for r in store_admin.run_cache_commands(spark, tables).collect()}
+        assert got == _simulate(entries, commands)[0]
