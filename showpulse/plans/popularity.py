@@ -121,12 +121,24 @@ def show_market_reach(spark: SparkSession, tables_dir: str, start: str = DEFAULT
     return r.join(a, cond).select("r.show_title", "r.show_id", "r.markets", "a.viewers", "r.top_market")
 
 
+def viewer_sketches(joined: DataFrame, by: list[str], lg_k: int = 14) -> DataFrame:
+    """One mergeable HyperLogLog sketch of viewing devices per group.
+
+    Sketches of days or markets can be unioned (``hll_union_agg``) into the
+    sketch of a longer period without counting a device twice.
+    """
+    return joined.groupBy(*by).agg(F.hll_sketch_agg("device_id", lg_k).alias("viewers_sketch"))
+
+
 def approx_show_viewers(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
-                        end: str = DEFAULT_END, rsd: float = 0.01) -> DataFrame:
-    """Distinct viewers per show estimated with HyperLogLog++ (relative error ``rsd``)."""
-    joined = show_plays(Tables(spark, tables_dir), start, end)
-    return joined.groupBy(*m.SHOW_KEY).agg(
-        F.approx_count_distinct("device_id", rsd).cast("double").alias("viewers_est"))
+                        end: str = DEFAULT_END, lg_k: int = 14) -> DataFrame:
+    """Distinct viewers per show estimated from a HyperLogLog sketch.
+
+    With ``lg_k`` 14 the relative standard error is about 0.8%, so 5% is six
+    standard errors; small groups are counted exactly by the sketch's list mode.
+    """
+    sketches = viewer_sketches(show_plays(Tables(spark, tables_dir), start, end), m.SHOW_KEY, lg_k)
+    return sketches.select(*m.SHOW_KEY, F.hll_sketch_estimate("viewers_sketch").cast("double").alias("viewers_est"))
 
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
