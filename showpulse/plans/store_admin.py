@@ -15,7 +15,7 @@ from showpulse.functions.payloads import (is_ranking_row, is_valid_item, json_fi
                                           ranking_row_item)
 from showpulse.functions.periods import DEFAULT_NAMESPACE, day_end, in_week, slice_label, week_start
 from showpulse.operators.plays import qualifying_plays, filter_playback_events
-from showpulse.operators.running import running_totals
+from showpulse.operators.running import global_row_number, running_totals
 from showpulse.plans.popularity import market_slices
 from showpulse.sources import result_store
 from showpulse.sources.tables import Tables
@@ -61,10 +61,13 @@ def validate_items(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
 def list_results(spark: SparkSession, tables_dir: str,
                  pattern: str | None = "recsvc:popularity:curated:*:global", limit: int | None = None) -> DataFrame:
     """Keys matching a glob, sorted by code point, numbered from 1, cut to ``limit``."""
-    keys = Tables(spark, tables_dir).cache_entries.where(matches_glob(F.col("cache_key"), pattern))
-    numbered = keys.select(F.row_number().over(Window.orderBy("cache_key")).alias("pos"), "cache_key")
+    keys = Tables(spark, tables_dir).cache_entries.where(matches_glob(F.col("cache_key"), pattern)).select("cache_key")
     if limit is not None:
+        # A bounded listing keeps only the first ``limit`` keys of every partition.
+        numbered = keys.select(F.row_number().over(Window.orderBy("cache_key")).alias("pos"), "cache_key")
         numbered = numbered.where(F.col("pos") <= limit)
+    else:
+        numbered = global_row_number(keys, "cache_key")
     return numbered.select(F.col("pos").cast("int").alias("pos"), "cache_key")
 
 

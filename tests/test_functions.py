@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from showpulse.functions import glob, periods
-from showpulse.operators.running import running_totals
+from showpulse.operators.running import global_row_number, running_totals
 
 
 def _glob_match(text, pattern):
@@ -74,3 +74,11 @@ def test_running_totals_match_a_brute_force_sum(spark):
     got = {r.cmd_id: (r.running_n, r.running_b) for r in running_totals(df, "cmd_id", ["n", "b"], 97).collect()}
     for i, _, _ in rows:
         assert got[i] == (sum(n for j, n, _ in rows if j <= i), sum(b for j, _, b in rows if j <= i))
+
+
+def test_global_row_number_matches_sorted_positions(spark):
+    rng = random.Random(11)
+    keys = list({"".join(rng.choice("ab:xyz019") for _ in range(rng.randint(1, 12))) for _ in range(2000)})
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    got = {r.k: r.pos for r in global_row_number(df, "k", partitions=7).collect()}
+    assert got == {k: i for i, k in enumerate(sorted(keys, key=lambda s: s.encode()), start=1)}
