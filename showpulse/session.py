@@ -21,13 +21,34 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster reading the log at full scale: many
+# initial shuffle partitions that adaptive execution coalesces to about
+# 256 MiB each, 256 MiB scan splits, and skew splitting for join partitions
+# five times the median (a live channel or a shared device).
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(app_name: str = "showpulse", master: str | None = None,
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
-    """Create (or get) a session with the library's recommended settings."""
+                  shuffle_partitions: int | None = None, cluster: bool = False,
+                  **conf: str) -> SparkSession:
+    """Create (or get) a session with the library's recommended settings.
+
+    ``cluster`` adds :data:`CLUSTER_CONF`; keyword arguments override both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    settings = {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}), **conf}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -41,20 +62,19 @@ def _is_local(spark: SparkSession) -> bool:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write (stores, staging, stream state).
 
-    It is the folder named by ``spark.checkpoint.dir``.  When that setting is
-    missing and Spark runs in local mode, a fresh folder is made and recorded in
-    the session; on a cluster the setting is required, since a machine-local
-    folder would not be visible to other executors.
+    It is the folder named by ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder).  When neither is set and Spark runs in local mode, a
+    fresh folder is made the context's checkpoint folder; on a cluster the
+    setting is required, since a machine-local folder would not be visible to
+    other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="showpulse-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="showpulse-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
