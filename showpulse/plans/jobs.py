@@ -101,12 +101,19 @@ def period_audience(t: Tables, specs: DataFrame) -> DataFrame:
     return m.show_audience(inside, by=SPEC)
 
 
-def _plan_runs(t: Tables):
-    """Checked runs with their ranking sizes, and the full ranking of every period."""
+def _plan_runs(t: Tables, staging: str | None = None):
+    """Checked runs with their ranking sizes, and the full ranking of every period.
+
+    With ``staging`` the period rankings are written there once and read back,
+    so callers that write several results compute them only once.
+    """
     runs = checked_runs(t.job_runs)
     valid = runs.where(F.col("reason").isNull())
     specs = valid.where(F.col("item_count") > 0).select(*SPEC).distinct()
     ranked = m.rank_all(period_audience(t, specs), m.show_order(), by=SPEC)
+    if staging:
+        ranked.write.mode("overwrite").parquet(staging)
+        ranked = t.spark.read.parquet(staging)
     # Group counts come from the same ranked rows, so the log is read and
     # aggregated once for both the sizes and the rankings.
     groups = ranked.groupBy(*SPEC).agg(F.max("rank").alias("groups"))
@@ -125,8 +132,8 @@ def _chosen_runs(sized: DataFrame) -> DataFrame:
             .select("result_key", "run_id", "item_count", *SPEC))
 
 
-def _backfill(t: Tables) -> tuple[DataFrame, DataFrame]:
-    sized, ranked = _plan_runs(t)
+def _backfill(t: Tables, staging: str | None = None) -> tuple[DataFrame, DataFrame]:
+    sized, ranked = _plan_runs(t, staging)
     chosen = _chosen_runs(sized)
     rows = (chosen.join(ranked, SPEC)
             .where(F.col("rank") <= F.col("item_count"))
@@ -205,8 +212,8 @@ def run_job_queue(spark: SparkSession, tables_dir: str, store_dir: str | None =
     """
     t = Tables(spark, tables_dir)
     store = open_store(spark, t, store_dir)
-    sized, rows = _backfill(t)
     staged = fresh_dir(spark, "job-queue")
+    sized, rows = _backfill(t, f"{staged}/rankings")
     sized.select("run_id", "reason", "rows_count", "result_key").write.mode("overwrite").parquet(f"{staged}/runs")
     encoded_rankings(rows).write.mode("overwrite").parquet(f"{staged}/payloads")
     new = spark.read.parquet(f"{staged}/payloads").withColumnRenamed("result_key", "cache_key")

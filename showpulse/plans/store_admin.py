@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from showpulse.functions.glob import matches_glob
 from showpulse.functions.payloads import (is_ranking_row, is_valid_item, json_field, payload_elements,
                                           ranking_row_item)
-from showpulse.functions.periods import DEFAULT_NAMESPACE, day_end, in_week, slice_label, week_start
+from showpulse.functions.periods import DEFAULT_NAMESPACE, day_end, in_week, week_start
 from showpulse.operators.plays import qualifying_plays, filter_playback_events
 from showpulse.operators.running import global_row_number, running_totals
 from showpulse.plans.popularity import market_slices
