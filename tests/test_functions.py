@@ -82,3 +82,21 @@ def test_global_row_number_matches_sorted_positions(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     got = {r.k: r.pos for r in global_row_number(df, "k", partitions=7).collect()}
     assert got == {k: i for i, k in enumerate(sorted(keys, key=lambda s: s.encode()), start=1)}
+
+
+def test_glob_translation_property(spark):
+    from hypothesis import given, settings, strategies as st
+
+    alphabet = st.sampled_from(list("ab:%_!*?"))
+    cases = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.text(alphabet=st.sampled_from(list("ab:%_!")), max_size=6), st.text(alphabet=alphabet, max_size=5))
+    def collect(text, pattern):
+        cases.append((text, pattern))
+
+    collect()
+    df = spark.createDataFrame(cases, "k string, p string")
+    got = df.select("k", "p", glob.matches_glob(F.col("k"), F.col("p")).alias("m")).collect()
+    for r in got:
+        assert r.m == _glob_match(r.k, r.p), (r.k, r.p)
