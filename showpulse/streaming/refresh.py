@@ -53,10 +53,13 @@ def refresh_popularity(spark: SparkSession, tables_dir: str, source: str | None
     shows, internal = t.show_content, t.internal_traffic
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read twice (stored, then its buckets listed): keep it.
+        batch = batch.persist()
         tagged = batch.withColumn("week_start", week_start("playback_start")).withColumn(
             "batch_id", F.lit(batch_id).cast("long"))
         overwrite_partitions(tagged, log_dir, ["week_start", "batch_id"])
         weeks = distinct_values(tagged, "week_start")
+        batch.unpersist()
         if not weeks:
             return
         stored = spark.read.schema(LOG_SCHEMA).parquet(log_dir).where(F.col("week_start").isin(weeks))

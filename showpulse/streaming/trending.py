@@ -44,10 +44,13 @@ def live_trending_shows(spark: SparkSession, tables_dir: str, source: str | None
     shows, internal = t.show_content, t.internal_traffic
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read twice (stored, then its buckets listed): keep it.
+        batch = batch.persist()
         tagged = batch.withColumn("play_date", F.to_date("playback_start")).withColumn(
             "batch_id", F.lit(batch_id).cast("long"))
         overwrite_partitions(tagged, log_dir, ["play_date", "batch_id"])
         days = distinct_values(tagged, "play_date")
+        batch.unpersist()
         if not days:
             return
         stored = spark.read.schema(LOG_SCHEMA).parquet(log_dir).where(F.col("play_date").isin(days))
