@@ -24,8 +24,15 @@ def filter_playback_events(plays: DataFrame, code: int = PLAYBACK_EVENT) -> Data
 
 
 def filter_period(plays: DataFrame, start: str, end: str) -> DataFrame:
-    """Keep plays that start inside ``[start, end]``; durations are not clipped."""
-    return plays.where(F.col("playback_start").between(bound_literal(start), bound_literal(end)))
+    """Keep plays that start inside ``[start, end]``; durations are not clipped.
+
+    On a log stored by play date the same bounds also prune whole days.
+    """
+    lo, hi = bound_literal(start), bound_literal(end)
+    kept = plays.where(F.col("playback_start").between(lo, hi))
+    if "play_date" in plays.columns:
+        kept = kept.where(F.col("play_date").between(F.to_date(lo), F.to_date(hi)))
+    return kept
 
 
 def filter_market(plays: DataFrame, market: int | None = None) -> DataFrame:

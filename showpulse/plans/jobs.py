@@ -91,7 +91,10 @@ def period_audience(t: Tables, specs: DataFrame) -> DataFrame:
     period containing the play.  The exact bounds are applied after the join.
     """
     plays = join_show_catalog(qualifying_plays(t.play_log, t.internal_traffic), t.show_content)
-    plays = plays.select(F.to_date("playback_start").alias("play_date"), "playback_start", "device_id",
+    # On a log stored by play date, joining on the partition column lets Spark
+    # prune the days no period covers.
+    play_date = F.col("play_date") if "play_date" in plays.columns else F.to_date("playback_start")
+    plays = plays.select(play_date.alias("play_date"), "playback_start", "device_id",
                          "session_id", "duration_s", *m.SHOW_KEY,
                          F.explode(F.array_compact(F.array(F.lit("global"), slice_label("dma_id")))).alias("market"))
     days = (specs.where(F.col("start_ts") <= F.col("end_ts"))

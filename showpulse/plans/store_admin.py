@@ -171,9 +171,14 @@ def run_cache_commands(spark: SparkSession, tables_dir: str, store_dir: str | No
     valid_limit = F.col("max_keys").isNull() | F.col("max_keys").between(1, MAX_LISTED_KEYS)
     listing = glob_matches(keys_cmds.where(valid_limit), state).where(
         F.col("deleted_at").isNull() | (F.col("deleted_at") > F.col("cmd_id")))
-    numbered = listing.select("cmd_id", "max_keys", "cache_key", F.row_number().over(
-        Window.partitionBy("cmd_id").orderBy("cache_key")).alias("pos"))
-    cut = numbered.where(F.col("max_keys").isNull() | (F.col("pos") <= F.col("max_keys")))
+    by_cmd = Window.partitionBy("cmd_id").orderBy("cache_key")
+    # Limited listings keep at most MAX_LISTED_KEYS rows per command in every
+    # partition before the exchange; only unlimited ones need all their keys.
+    limited = (listing.where(F.col("max_keys").isNotNull())
+               .select("cmd_id", "max_keys", "cache_key", F.row_number().over(by_cmd).alias("pos"))
+               .where(F.col("pos") <= MAX_LISTED_KEYS).where(F.col("pos") <= F.col("max_keys")))
+    unlimited = listing.where(F.col("max_keys").isNull()).select("cmd_id", "max_keys", "cache_key")
+    cut = limited.drop("pos").unionByName(unlimited)
     lists = cut.groupBy("cmd_id").agg(F.array_sort(F.collect_list("cache_key")).alias("found_keys"))
     keys_out = keys_cmds.join(lists, "cmd_id", "left").select(
         "cmd_id", F.when(valid_limit, "ok").otherwise("invalid").alias("status"),

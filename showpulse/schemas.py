@@ -15,6 +15,9 @@ PLAY_LOG = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
 ])
 
+# The log as stored by day: the same columns plus the play date partition.
+PLAY_LOG_BY_DAY = T.StructType(PLAY_LOG.fields + [T.StructField("play_date", T.DateType())])
+
 # The eight log columns the ranking reads.
 RANKING_COLUMNS = ["device_id", "session_id", "duration_s", "content_id", "event_type_id",
                    "playback_start", "device_ip", "dma_id"]

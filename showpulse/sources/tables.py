@@ -17,11 +17,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     A declared schema skips inference and makes a file whose column types
     differ fail at scan time instead of silently changing the result types.
     """
+    path = table_path(tables_dir, name)
     reader = spark.read
     schema = schemas.TABLES.get(name)
+    if name == "play_log" and "play_date" in spark.read.parquet(path).schema.fieldNames():
+        # A log stored by day keeps its partition column, so period filters
+        # and joins on the play date prune whole days.
+        schema = schemas.PLAY_LOG_BY_DAY
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    return reader.parquet(path)
 
 
 def scan_play_log(spark: SparkSession, tables_dir: str) -> DataFrame:
