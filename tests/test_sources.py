@@ -17,6 +17,7 @@ DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 
 def _log(spark):
+    # Made-up plays; the address is a private placeholder.
     rows = [(i, f"d{i % 3}", None if i % 4 == 0 else f"s{i}", i * 10, 100 + i % 2, 1000, T(2024, 1, 1 + i % 7),
              None if i % 5 == 0 else "10.0.0.1", i % 3 or None, T(2024, 1, 8)) for i in range(1, 40)]
     rows += [rows[0], rows[0]]  # repeated rows stay repeated
