@@ -102,19 +102,6 @@ def servable_item(element: Column) -> Column:
             .when(is_valid_item(element), content_item(element)))
 
 
-def served_items(payload, limit) -> Column:
-    """The first ``limit`` servable items of a stored value, or an empty list.
-
-    Only elements inside the limit are checked; one bad element among them
-    empties the whole answer, as does a value that is not a non-empty array.
-    """
-    elements = payload_elements(payload)
-    n = F.greatest(_col(limit), F.lit(0))
-    sliced = F.transform(F.slice(elements, 1, n), servable_item)
-    ok = (F.coalesce(F.size(elements), F.lit(0)) > 0) & F.forall(sliced, lambda x: x.isNotNull())
-    return F.when(F.coalesce(ok, F.lit(False)), sliced).otherwise(empty_items())
-
-
 ITEMS_TYPE = "array<struct<id:string,title:string,type:string,description:string,image_url:string>>"
 
 

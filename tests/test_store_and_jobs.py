@@ -112,3 +112,35 @@ def test_job_queue_rerun_leaves_the_same_store(spark):
     assert _contents(spark, store) == after_first
     published = {r.result_key for r in jobs.popularity_backfill(spark, tables).select("result_key").distinct().collect()}
     assert published <= {k for k, _ in after_first}
+
+
+def test_publish_marks_replaced_keys_and_keeps_the_rest(spark):
+    tables = data_dir("sf0.01")
+    store = result_store.create_store(spark, read_table(spark, tables, "cache_entries"))
+    before = dict(_contents(spark, store))
+    published = {r.cache_key: r for r in jobs.publish_results(spark, tables, store_dir=store).collect()}
+    new = {r.result_key: r.payload for r in jobs.encode_payloads(spark, tables).collect()}
+    assert set(published) == set(before) | set(new)
+    for key, row in published.items():
+        assert row.replaced == (key in new)
+        assert row.payload == (new[key] if key in new else before[key])
+
+
+def test_dropped_keys_leave_the_store(spark):
+    from showpulse.plans import store_admin
+
+    tables = data_dir("sf0.01")
+    store = result_store.create_store(spark, read_table(spark, tables, "cache_entries"))
+    report = {r.cache_key: r.existed for r in store_admin.drop_results(spark, tables, store_dir=store).collect()}
+    left = dict(_contents(spark, store))
+    assert report and not (set(report) & set(left))
+    original = {r.cache_key for r in read_table(spark, tables, "cache_entries").collect()}
+    assert set(left) == original - set(report)
+    assert {k for k, existed in report.items() if existed} == set(report) & original
+
+
+def test_invalid_runs_are_quarantined(spark, tmp_path):
+    tables = data_dir("sf0.01")
+    checks = {r.run_id: r for r in jobs.validate_job_runs(spark, tables, quarantine_dir=str(tmp_path / "q")).collect()}
+    quarantined = {r.run_id: r.reason for r in spark.read.parquet(str(tmp_path / "q")).collect()}
+    assert quarantined == {k: r.reason for k, r in checks.items() if not r.valid}
