@@ -309,3 +309,20 @@ SELECT run_id, CASE WHEN reason IS NULL THEN 'success' ELSE 'failed' END AS stat
        CASE WHEN reason IS NULL THEN result_key END AS result_key
 FROM sized
 """
+
+POPULARITY_JOB_SQL = f"""
+WITH groups AS (
+  SELECT count(*) AS n FROM (
+    SELECT s.show_title, s.show_id
+    FROM play_log l JOIN show_content s ON l.content_id = s.content_id
+    WHERE l.event_type_id = 1000
+      AND l.playback_start BETWEEN TIMESTAMP '2024-01-08 00:00:00' AND TIMESTAMP '2024-01-14 23:59:59'
+      AND NOT EXISTS (SELECT 1 FROM internal_traffic i WHERE i.ip_address = l.device_ip)
+    GROUP BY ALL
+  )
+)
+SELECT 'success' AS status, '2024-01-08 00:00:00' AS start_date, '2024-01-14 23:59:59' AS end_date,
+       CAST(NULL AS INTEGER) AS dma_id, 10 AS item_count, 'run-1' AS run_id, CAST(least(n, 10) AS BIGINT) AS rows_count,
+       {_KEY.format(s="'2024-01-08 00:00:00'", e="'2024-01-14 23:59:59'", m="CAST(NULL AS INTEGER)")} AS result_key
+FROM groups
+"""

@@ -289,3 +289,27 @@ SELECT c.week_start, c.market, c.plays,
                || ':' || c.market) AS published
 FROM c
 """
+
+VALIDATE_ITEMS_SQL = """
+WITH arr AS (
+  SELECT cache_key, payload,
+         CASE WHEN json_valid(payload) AND json_type(payload) = 'ARRAY' THEN json_array_length(payload) END AS n
+  FROM cache_entries
+),
+idx AS (SELECT cache_key, payload, n, unnest(range(CAST(least(coalesce(n, 0), 10) AS BIGINT))) AS i FROM arr),
+el AS (SELECT cache_key, json_extract(payload, '$[' || i || ']') AS e FROM idx),
+checked AS (
+  SELECT cache_key,
+         (json_type(e) = 'OBJECT' AND json_type(e, '$.show_id') IS NOT NULL AND json_type(e, '$.show_title') IS NOT NULL
+          AND json_type(e, '$.show_id') <> 'NULL' AND json_type(e, '$.show_title') <> 'NULL')
+         OR (json_type(e) = 'OBJECT' AND json_type(e, '$.id') = 'VARCHAR' AND json_type(e, '$.title') = 'VARCHAR'
+             AND json_type(e, '$.type') = 'VARCHAR'
+             AND json_extract_string(e, '$.type') IN ('channel', 'show', 'vod', 'clip', 'live_event')
+             AND coalesce(json_type(e, '$.description'), 'NULL') IN ('VARCHAR', 'NULL')
+             AND coalesce(json_type(e, '$.image_url'), 'NULL') IN ('VARCHAR', 'NULL')) AS ok
+  FROM el
+)
+SELECT a.cache_key, coalesce(a.n > 0 AND bool_and(coalesce(c.ok, false)), false) AS valid
+FROM arr a LEFT JOIN checked c USING (cache_key)
+GROUP BY a.cache_key, a.n
+"""
