@@ -49,9 +49,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--master")
+    parser.add_argument("--cluster", action="store_true", help="use the large-cluster settings")
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
-    spark = build_session(f"showpulse-{args.job}", master=args.master)
+    spark = build_session(f"showpulse-{args.job}", master=args.master, cluster=args.cluster)
     result = registry[args.job](spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -100,3 +100,22 @@ def test_glob_translation_property(spark):
     got = df.select("k", "p", glob.matches_glob(F.col("k"), F.col("p")).alias("m")).collect()
     for r in got:
         assert r.m == _glob_match(r.k, r.p), (r.k, r.p)
+
+
+def test_first_delivery_ties_break_by_columns_nulls_first(spark):
+    from showpulse import schemas
+    from showpulse.plans.log_quality import first_deliveries
+
+    t = dt.datetime(2024, 1, 1)
+    late = dt.datetime(2024, 1, 2)
+    rows = [
+        (1, "b", "s", 5, 1, 1000, t, "ip", 1, t),
+        (1, None, "s", 9, 1, 1000, t, "ip", 1, t),      # same arrival, NULL device sorts first
+        (1, "a", "s", 1, 1, 1000, t, "ip", 1, late),    # later re-delivery
+        (2, "x", None, 1, 1, 1000, t, "ip", 1, late),
+        (2, "x", "s", 1, 1, 1000, t, "ip", 1, t),       # earliest copy wins
+        (3, "y", "s", 1, 1, 1000, t, None, None, t),
+        (3, "y", "s", 1, 1, 1000, t, None, None, t),    # exact copy
+    ]
+    got = {r.event_id: tuple(r) for r in first_deliveries(spark.createDataFrame(rows, schemas.PLAY_LOG)).collect()}
+    assert got == {1: rows[1], 2: rows[4], 3: rows[5]}
