@@ -47,9 +47,12 @@ def register_inputs(spark: SparkSession, tables_dir: str, names: list[str] = INP
         read_table(spark, tables_dir, name).createOrReplaceTempView(name)
 
 
-def run_statement(spark: SparkSession, statement: str, params: dict | None = None) -> DataFrame:
-    """Run a read statement with named parameters bound as typed values."""
-    return spark.sql(statement, args=params or {})
+def run_statement(spark: SparkSession, statement: str, params: dict | list | None = None) -> DataFrame:
+    """Run a read statement with parameters bound as typed values.
+
+    A dict binds ``:name`` markers, a list binds ``?`` markers in order.
+    """
+    return spark.sql(statement, args=params if params is not None else {})
 
 
 def sql_query(spark: SparkSession, tables_dir: str, statement: str = CURATED_POPULARITY_STATEMENT,

@@ -68,3 +68,8 @@ def test_table_commands_insert_update_delete(spark):
     want = [r for r in rows if r.session_id is not None]
     assert got.count() == len(want)
     assert got.where(F.col("dma_id").isNull()).count() == 0
+
+
+def test_positional_parameters(spark):
+    got = sql.run_statement(spark, "SELECT ? + 1 AS a, ? AS b", [41, "x"]).first()
+    assert (got.a, got.b) == (42, "x")
