@@ -35,6 +35,16 @@ def show_order() -> list[Column]:
     return [F.desc("viewers"), F.asc_nulls_last("show_id"), F.asc_nulls_last("show_title")]
 
 
+def per_session(plays: DataFrame, keys: list[str]) -> DataFrame:
+    """Plays collapsed to one row per (group, device, session) with their summed seconds.
+
+    Viewers, sessions and minutes of any union of such rows are still exact
+    (distinct devices, distinct sessions, summed seconds), so stored
+    per-session rows can stand in for the raw events they came from.
+    """
+    return plays.groupBy(*keys, "device_id", "session_id").agg(F.sum("duration_s").alias("duration_s"))
+
+
 def show_audience(plays: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Viewers, sessions and minutes per show (and per ``by`` slice columns)."""
     keys = list(by or []) + SHOW_KEY

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from showpulse import schemas
 from showpulse.functions.payloads import encode_ranking
 from showpulse.functions.periods import DEFAULT_NAMESPACE, in_week, week_start
+from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
 from showpulse.plans.calendar import WEEKLY_RANKINGS_SQL
 from showpulse.plans.popularity import market_slices, rank_shows
@@ -16,15 +16,29 @@ from showpulse.sources.tables import Tables
 from showpulse.streaming.common import (distinct_values, job_dirs, overwrite_partitions,
                                         log_stream, run_until_caught_up)
 
-LOG_SCHEMA = T.StructType(schemas.PLAY_LOG.fields + [T.StructField("week_start", T.DateType()),
-                                                     T.StructField("batch_id", T.LongType())])
+PARTIALS_SCHEMA = T.StructType([
+    T.StructField("market", T.StringType()),
+    T.StructField("show_title", T.StringType()),
+    T.StructField("show_id", T.LongType()),
+    T.StructField("device_id", T.StringType()),
+    T.StructField("session_id", T.StringType()),
+    T.StructField("duration_s", T.LongType()),
+    T.StructField("week_start", T.DateType()),
+    T.StructField("batch_id", T.LongType()),
+])
+SLICE = ["week_start", "market"]
 
 
-def week_rankings(plays: DataFrame, shows: DataFrame, internal: DataFrame, k: int = 10) -> DataFrame:
-    """Top k shows of each week in ``plays``, globally and per market."""
+def session_partials(plays: DataFrame, shows: DataFrame, internal: DataFrame) -> DataFrame:
+    """Qualifying plays as one row per (week, market slice, show, device, session) with summed seconds."""
     joined = join_show_catalog(qualifying_plays(plays, internal), shows)
     weekly = joined.where(in_week("playback_start")).withColumn("week_start", week_start("playback_start"))
-    return rank_shows(market_slices(weekly), k, by=["week_start", "market"])
+    return m.per_session(market_slices(weekly), SLICE + m.SHOW_KEY)
+
+
+def week_rankings(partials: DataFrame, k: int = 10) -> DataFrame:
+    """Top k shows of each (week, market) from per-session rows."""
+    return rank_shows(partials, k, by=SLICE)
 
 
 def week_payloads(rankings: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -39,32 +53,32 @@ def refresh_popularity(spark: SparkSession, tables_dir: str, source: str | None
                        files_per_batch: int | None = 1) -> DataFrame:
     """Stream the log, recompute the weeks each batch touches, publish them; return all rankings.
 
-    ``state_dir`` holds the stream checkpoint, the stored log and the rankings
-    table; running again with the same folder resumes where the last run
-    stopped.  ``store_dir`` is the result store to publish to (a new one,
+    Each batch is stored as per-session rows of its qualifying plays (far
+    fewer than its raw events), partitioned by week and batch; the weeks it
+    touches are then ranked again from all stored rows of those weeks, which
+    gives exact distinct counts however late a play arrives.  ``state_dir``
+    holds the stream checkpoint, the stored rows and the rankings table;
+    running again with the same folder resumes where the last run stopped.  ``store_dir`` is the result store to publish to (a new one,
     seeded from ``cache_entries``, by default).
     """
     t = Tables(spark, tables_dir)
     root = job_dirs(spark, "refresh-popularity", state_dir)
-    log_dir, rankings_dir = f"{root}/log", f"{root}/rankings"
+    partials_dir, rankings_dir = f"{root}/partials", f"{root}/rankings"
     store = store_dir or f"{root}/store"
     if store_dir is None and not parquet_exists(spark, store):
         result_store.create_store(spark, t.cache_entries, store)
     shows, internal = t.show_content, t.internal_traffic
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (stored, then its buckets listed): keep it.
-        batch = batch.persist()
-        tagged = batch.withColumn("week_start", week_start("playback_start")).withColumn(
-            "batch_id", F.lit(batch_id).cast("long"))
-        overwrite_partitions(tagged, log_dir, ["week_start", "batch_id"])
-        weeks = distinct_values(tagged, "week_start")
-        batch.unpersist()
+        partials = session_partials(batch, shows, internal).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        partials = partials.persist()
+        overwrite_partitions(partials, partials_dir, ["week_start", "batch_id"])
+        weeks = distinct_values(partials, "week_start")
+        partials.unpersist()
         if not weeks:
             return
-        stored = spark.read.schema(LOG_SCHEMA).parquet(log_dir).where(F.col("week_start").isin(weeks))
-        ranked = week_rankings(stored.drop("week_start", "batch_id"), shows, internal, k)
-        overwrite_partitions(ranked, rankings_dir, ["week_start"])
+        stored = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_dir).where(F.col("week_start").isin(weeks))
+        overwrite_partitions(week_rankings(stored, k), rankings_dir, ["week_start"])
         fresh = spark.read.parquet(rankings_dir).where(F.col("week_start").isin(weeks))
         result_store.upsert(spark, store, week_payloads(fresh))
 

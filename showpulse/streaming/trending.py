@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from showpulse import schemas
 from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
 from showpulse.session import parquet_exists
@@ -12,8 +11,14 @@ from showpulse.sources.tables import Tables
 from showpulse.streaming.common import (distinct_values, job_dirs, overwrite_partitions,
                                         log_stream, run_until_caught_up)
 
-LOG_SCHEMA = T.StructType(schemas.PLAY_LOG.fields + [T.StructField("play_date", T.DateType()),
-                                                     T.StructField("batch_id", T.LongType())])
+VIEWS_SCHEMA = T.StructType([
+    T.StructField("hour_start", T.TimestampNTZType()),
+    T.StructField("show_title", T.StringType()),
+    T.StructField("show_id", T.LongType()),
+    T.StructField("device_id", T.StringType()),
+    T.StructField("play_date", T.DateType()),
+    T.StructField("batch_id", T.LongType()),
+])
 RESULT_COLUMNS = ["hour_start", "rank", "show_title", "show_id", "viewers"]
 
 
@@ -22,11 +27,16 @@ def hour_start(ts) -> F.Column:
     return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
 
 
-def hourly_top_shows(plays: DataFrame, shows: DataFrame, internal: DataFrame, k: int = 5) -> DataFrame:
-    """Top k shows by distinct viewers of every hour in ``plays``."""
+def hourly_views(plays: DataFrame, shows: DataFrame, internal: DataFrame) -> DataFrame:
+    """Distinct (hour, show, device) rows of the qualifying plays, tagged with their play date."""
     joined = join_show_catalog(qualifying_plays(plays, internal), shows).where(F.col("playback_start").isNotNull())
-    hourly = joined.withColumn("hour_start", hour_start("playback_start"))
-    agg = hourly.groupBy("hour_start", *m.SHOW_KEY).agg(m.viewers().alias("viewers"))
+    return (joined.select(hour_start("playback_start").alias("hour_start"), *m.SHOW_KEY, "device_id")
+            .distinct().withColumn("play_date", F.to_date("hour_start")))
+
+
+def hourly_top_shows(views: DataFrame, k: int = 5) -> DataFrame:
+    """Top k shows by distinct viewers of every hour, from (hour, show, device) rows."""
+    agg = views.groupBy("hour_start", *m.SHOW_KEY).agg(m.viewers().alias("viewers"))
     ranked = m.top_k(agg, m.show_order(), k, by=["hour_start"])
     return ranked.select(*RESULT_COLUMNS, F.to_date("hour_start").alias("play_date"))
 
@@ -35,27 +45,25 @@ def live_trending_shows(spark: SparkSession, tables_dir: str, source: str | None
                         state_dir: str | None = None, k: int = 5, files_per_batch: int | None = 1) -> DataFrame:
     """Stream the log and keep each hour's top k current; return every hour's result.
 
-    Each batch is stored by play date; the days it touches are recomputed from
-    the stored log, so late plays update their hour exactly once.
+    Each batch is stored as its distinct (hour, show, device) rows,
+    partitioned by play date and batch; the days it touches are ranked again
+    from all stored rows of those days, so late plays update their hour and a
+    replayed batch replaces its own rows instead of adding them twice.
     """
     t = Tables(spark, tables_dir)
     root = job_dirs(spark, "live-trending", state_dir)
-    log_dir, out_dir = f"{root}/log", f"{root}/hourly"
+    views_dir, out_dir = f"{root}/views", f"{root}/hourly"
     shows, internal = t.show_content, t.internal_traffic
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (stored, then its buckets listed): keep it.
-        batch = batch.persist()
-        tagged = batch.withColumn("play_date", F.to_date("playback_start")).withColumn(
-            "batch_id", F.lit(batch_id).cast("long"))
-        overwrite_partitions(tagged, log_dir, ["play_date", "batch_id"])
-        days = distinct_values(tagged, "play_date")
-        batch.unpersist()
+        views = hourly_views(batch, shows, internal).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        overwrite_partitions(views, views_dir, ["play_date", "batch_id"])
+        days = distinct_values(views, "play_date")
+        views.unpersist()
         if not days:
             return
-        stored = spark.read.schema(LOG_SCHEMA).parquet(log_dir).where(F.col("play_date").isin(days))
-        overwrite_partitions(hourly_top_shows(stored.drop("play_date", "batch_id"), shows, internal, k),
-                             out_dir, ["play_date"])
+        stored = spark.read.schema(VIEWS_SCHEMA).parquet(views_dir).where(F.col("play_date").isin(days))
+        overwrite_partitions(hourly_top_shows(stored, k), out_dir, ["play_date"])
 
     run_until_caught_up(log_stream(spark, tables_dir, source, files_per_batch),
                         f"{root}/checkpoint", handle)
