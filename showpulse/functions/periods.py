@@ -17,6 +17,7 @@ from pyspark.sql import Column, functions as F
 BOUND_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 _BOUND_RE = re.compile(BOUND_PATTERN)
 
+# Namespace that starts every published result key.
 DEFAULT_NAMESPACE = "recsvc"
 
 

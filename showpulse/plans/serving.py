@@ -19,6 +19,7 @@ from showpulse.functions.payloads import empty_items, payload_elements, servable
 from showpulse.functions.periods import default_week_bounds, result_key
 from showpulse.sources.tables import Tables
 
+# The only content type served, and the item count when a request names none.
 SERVED_TYPE = "curated"
 DEFAULT_ITEMS = 10
 

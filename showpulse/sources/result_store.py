@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from showpulse import schemas
 from showpulse.session import fresh_dir
 
+# Hash slots (partitions) of a store; fixed for the life of a store.
 SLOTS = 64
 
 STORE_SCHEMA = T.StructType(schemas.CACHE_ENTRIES.fields + [T.StructField("slot", T.IntegerType())])

@@ -144,3 +144,10 @@ def test_invalid_runs_are_quarantined(spark, tmp_path):
     checks = {r.run_id: r for r in jobs.validate_job_runs(spark, tables, quarantine_dir=str(tmp_path / "q")).collect()}
     quarantined = {r.run_id: r.reason for r in spark.read.parquet(str(tmp_path / "q")).collect()}
     assert quarantined == {k: r.reason for k, r in checks.items() if not r.valid}
+
+
+def test_an_empty_store_accepts_upserts(spark):
+    store = _store(spark, [])
+    assert _contents(spark, store) == []
+    result_store.upsert(spark, store, spark.createDataFrame([("k", "v")], "cache_key string, payload string"))
+    assert _contents(spark, store) == [("k", "v")]
