@@ -18,24 +18,29 @@ def scan_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_playback_events(spark: SparkSession, tables_dir: str, code: int = ops.PLAYBACK_EVENT) -> DataFrame:
+    """Log rows of one event type (playback by default), all columns unchanged."""
     return ops.filter_playback_events(read_table(spark, tables_dir, "play_log"), code)
 
 
 def filter_period(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
                   end: str = DEFAULT_END) -> DataFrame:
+    """Log rows whose play starts inside the period, both bounds inclusive."""
     return ops.filter_period(read_table(spark, tables_dir, "play_log"), start, end)
 
 
 def filter_market(spark: SparkSession, tables_dir: str, market: int | None = 501) -> DataFrame:
+    """Log rows of one market; every row when the market is NULL or 0."""
     return ops.filter_market(read_table(spark, tables_dir, "play_log"), market)
 
 
 def join_show_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every log row with the show id and title of each matching catalogue row."""
     return ops.join_show_catalog(read_table(spark, tables_dir, "play_log"),
                                  read_table(spark, tables_dir, "show_content"))
 
 
 def exclude_internal_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log rows whose address is not on the internal list (exact text; NULL kept)."""
     return ops.exclude_internal_traffic(read_table(spark, tables_dir, "play_log"),
                                         read_table(spark, tables_dir, "internal_traffic"))
 
