@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from showpulse import schemas
@@ -18,7 +19,7 @@ from showpulse.plans.popularity import CURATED_POPULARITY_SQL
 from showpulse.session import fresh_dir
 from showpulse.sources.tables import read_table
 
-INPUT_TABLES = ["play_log", "show_content", "internal_traffic"]
+INPUT_TABLES = list(schemas.TABLES)
 
 # The curated ranking as one parameterised statement.
 CURATED_POPULARITY_STATEMENT = """
@@ -41,10 +42,19 @@ LIMIT :k
 """
 
 
-def register_inputs(spark: SparkSession, tables_dir: str, names: list[str] = INPUT_TABLES) -> None:
-    """Expose input tables as temporary views under their own names."""
+def register_inputs(spark: SparkSession, tables_dir: str, names: list[str] = INPUT_TABLES) -> list[str]:
+    """Expose the folder's input tables as temporary views under their own names.
+
+    Tables missing from the folder are skipped; the registered names are returned.
+    """
+    registered = []
     for name in names:
-        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+        try:
+            read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+        except AnalysisException:
+            continue
+        registered.append(name)
+    return registered
 
 
 def run_statement(spark: SparkSession, statement: str, params: dict | list | None = None) -> DataFrame:

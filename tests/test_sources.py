@@ -73,3 +73,11 @@ def test_table_commands_insert_update_delete(spark):
 def test_positional_parameters(spark):
     got = sql.run_statement(spark, "SELECT ? + 1 AS a, ? AS b", [41, "x"]).first()
     assert (got.a, got.b) == (42, "x")
+
+
+def test_statements_see_every_input_table(spark, tmp_path):
+    tables = data_dir("sf0.01")
+    assert set(sql.register_inputs(spark, tables)) >= {"play_log", "job_runs", "cache_entries"}
+    runs = sql.run_statement(spark, "SELECT count(*) AS n FROM job_runs WHERE item_count > :k", {"k": 5}).first()
+    assert runs.n == spark.read.parquet(f"{tables}/job_runs.parquet").where("item_count > 5").count()
+    assert sql.register_inputs(spark, str(tmp_path), ["play_log"]) == []
