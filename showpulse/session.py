@@ -24,7 +24,10 @@ RECOMMENDED_CONF = {
 # Starting points for a large cluster reading the log at full scale: many
 # initial shuffle partitions that adaptive execution coalesces to about
 # 256 MiB each, 256 MiB scan splits, and skew splitting for join partitions
-# five times the median (a live channel or a shared device).
+# five times the median (a live channel or a shared device).  Broadcasts are
+# decided from compressed file sizes before a query runs (kept small, since a
+# table can grow several times once decoded) and from measured shuffle sizes
+# while it runs.
 CLUSTER_CONF = {
     "spark.sql.shuffle.partitions": "20000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
@@ -32,7 +35,7 @@ CLUSTER_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
 }
 
