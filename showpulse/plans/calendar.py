@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from showpulse.functions.periods import day_end, in_month, in_week, month_start, week_start
 from showpulse.operators import metrics as m
+from showpulse.operators.plays import join_show_catalog, qualifying_plays
 from showpulse.plans.popularity import market_slices, rank_shows, show_plays
 from showpulse.sources.tables import Tables
 
@@ -118,6 +119,24 @@ def chart_entries(spark: SparkSession, tables_dir: str, first_week: str = FIRST_
         "week_start", F.col("rank").cast("int").alias("rank"), *m.SHOW_KEY, "viewers")
 
 
+def market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week, market and show: its viewers, the market's viewers and the show's share.
+
+    The market's viewers are the distinct devices with any qualifying play in
+    that market and week, catalogued or not; ``global`` counts every market.
+    Both counts are exact distinct counts of their own, never sums.
+    """
+    t = Tables(spark, tables_dir)
+    plays = qualifying_plays(t.play_log, t.internal_traffic).where(in_week("playback_start"))
+    plays = market_slices(plays.withColumn("week_start", week_start("playback_start")))
+    totals = plays.groupBy("week_start", "market").agg(m.viewers().alias("market_viewers"))
+    shows = join_show_catalog(plays, t.show_content)
+    per_show = shows.groupBy("week_start", "market", *m.SHOW_KEY).agg(m.viewers().alias("viewers"))
+    return (per_show.join(totals, ["week_start", "market"])
+            .withColumn("share", F.when(F.col("market_viewers") > 0, F.col("viewers") / F.col("market_viewers")))
+            .select("week_start", "market", *m.SHOW_KEY, "viewers", "market_viewers", "share"))
+
+
 # Reference SQL (DuckDB) of the jobs above.
 _MINUTES = "CAST(sign(sum(duration_s)) * ((abs(sum(duration_s)) * 10 + 30) // 60) / 10.0 AS DOUBLE)"
 _ORDER = "viewers DESC, show_id ASC NULLS LAST, show_title ASC NULLS LAST"
@@ -237,3 +256,25 @@ FROM seen a LEFT JOIN seen b
  AND b.show_id IS NOT DISTINCT FROM a.show_id AND b.show_title IS NOT DISTINCT FROM a.show_title
 GROUP BY ALL
 """
+
+MARKET_SHARE_SQL = """
+WITH p AS (
+  SELECT CAST(date_trunc('week', playback_start) AS DATE) AS week_start, * FROM play_log l
+  WHERE event_type_id = 1000
+    AND playback_start <= CAST(date_trunc('week', playback_start) AS TIMESTAMP) + INTERVAL 7 DAY - INTERVAL 1 SECOND
+    AND NOT EXISTS (SELECT 1 FROM internal_traffic i WHERE i.ip_address = l.device_ip)
+),
+s AS (
+  SELECT 'global' AS market, * FROM p
+  UNION ALL
+  SELECT CAST(dma_id AS VARCHAR), * FROM p WHERE dma_id IS NOT NULL AND dma_id <> 0
+),
+totals AS (SELECT week_start, market, count(DISTINCT device_id) AS market_viewers FROM s GROUP BY ALL),
+per_show AS (
+  SELECT s.week_start, s.market, c.show_title, c.show_id, count(DISTINCT s.device_id) AS viewers
+  FROM s JOIN show_content c ON s.content_id = c.content_id GROUP BY ALL
+)
+SELECT p.week_start, p.market, p.show_title, p.show_id, p.viewers, t.market_viewers,
+       CASE WHEN t.market_viewers > 0 THEN p.viewers / t.market_viewers END AS share
+FROM per_show p JOIN totals t USING (week_start, market)
+"""
