@@ -16,6 +16,7 @@ from showpulse.functions.periods import day_end, in_month, in_week, month_start,
 from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
 from showpulse.plans.popularity import market_slices, rank_shows, show_plays
+from showpulse.session import fresh_dir
 from showpulse.sources.tables import Tables
 
 # Weeks reported by the week-over-week jobs when none are given: those of the
@@ -137,6 +138,34 @@ def market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("week_start", "market", *m.SHOW_KEY, "viewers", "market_viewers", "share"))
 
 
+def daily_viewer_sketches(t: Tables, lg_k: int = 14) -> DataFrame:
+    """One mergeable HyperLogLog sketch of viewing devices per (day, show).
+
+    Days are cut like weeks (a Sunday play after 23:59:59 is left out), so the
+    sketches of a week's seven days merge into that week's sketch.
+    """
+    plays = weekly_show_plays(t).withColumn("day", F.to_date("playback_start"))
+    return plays.groupBy("day", "week_start", *m.SHOW_KEY).agg(
+        F.hll_sketch_agg("device_id", lg_k).alias("viewers_sketch"))
+
+
+def weekly_viewers_from_sketches(spark: SparkSession, tables_dir: str, sketch_dir: str | None = None) -> DataFrame:
+    """Approximate weekly viewers per show, merged from stored daily sketches.
+
+    The daily sketches are written once (to ``sketch_dir``, a new folder by
+    default); any longer period is then estimated by a union of a few
+    kilobytes per day and show instead of a pass over the plays, without
+    counting a device twice.
+    """
+    out = sketch_dir or fresh_dir(spark, "daily-viewer-sketches")
+    daily_viewer_sketches(Tables(spark, tables_dir)).write.mode("overwrite").partitionBy("week_start").parquet(out)
+    daily = spark.read.parquet(out)
+    return (daily.groupBy("week_start", *m.SHOW_KEY)
+            .agg(F.hll_union_agg("viewers_sketch").alias("viewers_sketch"))
+            .select("week_start", *m.SHOW_KEY,
+                    F.hll_sketch_estimate("viewers_sketch").cast("double").alias("viewers_est")))
+
+
 # Reference SQL (DuckDB) of the jobs above.
 _MINUTES = "CAST(sign(sum(duration_s)) * ((abs(sum(duration_s)) * 10 + 30) // 60) / 10.0 AS DOUBLE)"
 _ORDER = "viewers DESC, show_id ASC NULLS LAST, show_title ASC NULLS LAST"

@@ -36,3 +36,17 @@ def test_approx_quantiles_within_one_percent_of_rank(spark):
             lo, hi = bisect.bisect_left(v, est), bisect.bisect_right(v, est)
             # Some rank the estimate can take lies within 0.01 n of q n.
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1, (row.show_title, q, est)
+
+
+def test_weekly_sketch_rollup_within_five_percent(spark):
+    from showpulse.plans import calendar
+
+    tables = data_dir("sf0.1")
+    plays = calendar.weekly_show_plays(calendar.Tables(spark, tables))
+    exact = {(r.week_start, r.show_title, r.show_id): r.v for r in
+             plays.groupBy("week_start", *m.SHOW_KEY).agg(F.count_distinct("device_id").alias("v")).collect()}
+    est = {(r.week_start, r.show_title, r.show_id): r.viewers_est
+           for r in calendar.weekly_viewers_from_sketches(spark, tables).collect()}
+    assert set(est) == set(exact)
+    for key, n in exact.items():
+        assert abs(est[key] - n) <= 0.05 * n, (key, n, est[key])
