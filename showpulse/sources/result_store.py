@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from showpulse import schemas
 from showpulse.session import fresh_dir
 
-# Hash slots (partitions) of a store; fixed for the life of a store.
-SLOTS = 64
+# Hash slots (partitions) of a store, fixed for the life of a store.  The
+# store holds one small text value per key, far less data than the log, so a
+# few slots keep its files few while an upsert still rewrites only a part.
+SLOTS = 16
 
 STORE_SCHEMA = T.StructType(schemas.CACHE_ENTRIES.fields + [T.StructField("slot", T.IntegerType())])
 
