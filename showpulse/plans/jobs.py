@@ -19,7 +19,7 @@ from showpulse.functions.periods import bound_timestamp, market_label, result_ke
 from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
 from showpulse.plans.popularity import DEFAULT_END, DEFAULT_START, show_plays, rank_shows
-from showpulse.session import fresh_dir
+from showpulse.session import fresh_dir, parquet_exists
 from showpulse.sources import result_store
 from showpulse.sources.tables import Tables
 
@@ -159,10 +159,13 @@ def encoded_rankings(rows: DataFrame, key: str = "result_key") -> DataFrame:
 
 
 def open_store(spark: SparkSession, t: Tables, store_dir: str | None) -> str:
-    """An existing store, or a new one seeded from the ``cache_entries`` table."""
-    if store_dir:
+    """The store at ``store_dir``; one seeded from ``cache_entries`` if there is none yet.
+
+    Without a folder, a new store is seeded under the working folder.
+    """
+    if store_dir and parquet_exists(spark, store_dir):
         return store_dir
-    return result_store.create_store(spark, t.cache_entries)
+    return result_store.create_store(spark, t.cache_entries, store_dir)
 
 
 def publish_results(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:

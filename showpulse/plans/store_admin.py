@@ -17,6 +17,7 @@ from showpulse.functions.periods import DEFAULT_NAMESPACE, day_end, in_week, wee
 from showpulse.operators.plays import qualifying_plays, filter_playback_events
 from showpulse.operators.running import global_row_number, running_totals
 from showpulse.plans.popularity import market_slices
+from showpulse.plans.jobs import open_store
 from showpulse.sources import result_store
 from showpulse.sources.tables import Tables
 
@@ -87,7 +88,7 @@ def drop_results(spark: SparkSession, tables_dir: str, store_dir: str | None = N
     t = Tables(spark, tables_dir)
     gone = (t.cache_commands.where((F.col("op") == "delete") & F.col("arg").isNotNull())
             .select(F.col("arg").alias("cache_key")).distinct())
-    store = store_dir or result_store.create_store(spark, t.cache_entries)
+    store = open_store(spark, t, store_dir)
     existed = gone.join(t.cache_entries.select("cache_key", F.lit(True).alias("found")), "cache_key", "left")
     report = existed.select("cache_key", F.coalesce("found", F.lit(False)).alias("existed"))
     result_store.delete(spark, store, gone)
@@ -191,7 +192,7 @@ def run_cache_commands(spark: SparkSession, tables_dir: str, store_dir: str | No
         F.lit(None).cast("string").alias("value"), F.lit(None).cast("long").alias("key_count"),
         F.lit(None).cast("double").alias("size_mib"))
 
-    store = store_dir or result_store.create_store(spark, entries)
+    store = open_store(spark, t, store_dir)
     result_store.delete(spark, store, first_delete.select("cache_key"))
     return single_out.unionByName(stats_out).unionByName(keys_out).unionByName(other)
 

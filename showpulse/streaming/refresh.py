@@ -9,6 +9,7 @@ from showpulse.functions.periods import DEFAULT_NAMESPACE, in_week, week_start
 from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
 from showpulse.plans.calendar import WEEKLY_RANKINGS_SQL
+from showpulse.plans.jobs import open_store
 from showpulse.plans.popularity import market_slices, rank_shows
 from showpulse.session import parquet_exists
 from showpulse.sources import result_store
@@ -64,9 +65,7 @@ def refresh_popularity(spark: SparkSession, tables_dir: str, source: str | None
     t = Tables(spark, tables_dir)
     root = job_dirs(spark, "refresh-popularity", state_dir)
     partials_dir, rankings_dir = f"{root}/partials", f"{root}/rankings"
-    store = store_dir or f"{root}/store"
-    if store_dir is None and not parquet_exists(spark, store):
-        result_store.create_store(spark, t.cache_entries, store)
+    store = open_store(spark, t, store_dir or f"{root}/store")
     shows, internal = t.show_content, t.internal_traffic
 
     def handle(batch: DataFrame, batch_id: int) -> None:

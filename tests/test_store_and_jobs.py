@@ -151,3 +151,12 @@ def test_an_empty_store_accepts_upserts(spark):
     assert _contents(spark, store) == []
     result_store.upsert(spark, store, spark.createDataFrame([("k", "v")], "cache_key string, payload string"))
     assert _contents(spark, store) == [("k", "v")]
+
+
+def test_a_new_store_folder_is_seeded_from_the_published_entries(spark, tmp_path):
+    tables = data_dir("sf0.01")
+    store = str(tmp_path / "store")
+    jobs.popularity_job(spark, tables, store_dir=store)
+    keys = {k for k, _ in _contents(spark, store)}
+    seeded = {r.cache_key for r in read_table(spark, tables, "cache_entries").collect()}
+    assert seeded <= keys and "recsvc:popularity:curated:2024-01-08:2024-01-14:global" in keys
