@@ -2,44 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 
 from showpulse import schemas
-from showpulse.plans.log_quality import DEDUPE_PLAY_LOG_SQL, first_deliveries
+from showpulse.plans.log_quality import DEDUPE_PLAY_LOG_SQL
 from showpulse.session import parquet_exists
-from showpulse.streaming.common import (job_dirs, overwrite_partitions, log_stream,
-                                        run_until_caught_up)
+from showpulse.streaming.common import job_dirs, log_stream
+
+# Order that picks the first delivered copy: arrival time, then the other
+# columns in table order, NULLs first.
+FIRST_COPY_ORDER = ["received_at"] + [c for c in schemas.PLAY_LOG_COLUMNS if c not in ("event_id", "received_at")]
+
 
-OUT_SCHEMA = T.StructType(schemas.PLAY_LOG.fields + [T.StructField("batch_id", T.LongType())])
+def first_copy_function(order: list[str] = FIRST_COPY_ORDER, columns: list[str] = schemas.PLAY_LOG_COLUMNS):
+    """The per-event state function: emit the earliest copy the first time an event is seen.
+
+    It is built as a closure over plain lists so that it travels to the
+    executors by value, needing nothing but pandas there.
+    """
+    order, columns = list(order), list(columns)
+
+    def first_copy(key, copies: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            return
+        parts = list(copies)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(order, na_position="first", kind="mergesort").head(1)
+        state.update((True,))
+        yield rows[columns]
+
+    return first_copy
 
 
 def stream_dedupe_plays(spark: SparkSession, tables_dir: str, source: str | None = None,
                         state_dir: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
     """Append the first delivered copy of every event to an output table.
 
-    Within a batch the earliest copy of each event is kept (ties broken as in
-    the batch deduplication).  Events already emitted by an earlier batch are
-    found with a semi-join of the output's ``event_id`` column against the
-    batch's ids, so the lookup reads only the batch's keys' matches.  Output
-    is partitioned by batch id: a replayed batch rewrites its own partition and
-    never re-emits an event an earlier batch emitted.
+    Plays are grouped by event id in each micro-batch; the state store keeps
+    one flag per event already emitted, so a copy arriving in any later batch
+    costs a key lookup, not a pass over what was written before.  Within a
+    batch the earliest copy wins.  The file sink and the state store share the
+    stream checkpoint, so a restart neither re-emits nor loses events.
     """
     root = job_dirs(spark, "dedupe-plays", state_dir)
     out_dir = f"{root}/events"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_deliveries(batch)
-        if parquet_exists(spark, out_dir):
-            earlier = (spark.read.schema(OUT_SCHEMA).parquet(out_dir).where(F.col("batch_id") < batch_id)
-                       .select("event_id").join(firsts.select("event_id"), "event_id", "left_semi"))
-            firsts = firsts.join(earlier, "event_id", "left_anti")
-        overwrite_partitions(firsts.withColumn("batch_id", F.lit(batch_id).cast("long")), out_dir, ["batch_id"])
-
-    run_until_caught_up(log_stream(spark, tables_dir, source, files_per_batch),
-                        f"{root}/checkpoint", handle)
+    firsts = log_stream(spark, tables_dir, source, files_per_batch).groupBy("event_id").applyInPandasWithState(
+        first_copy_function(), outputStructType=schemas.PLAY_LOG, stateStructType="emitted boolean",
+        outputMode="append", timeoutConf="NoTimeout")
+    query = (firsts.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
+             .trigger(availableNow=True).start(out_dir))
+    query.awaitTermination()
     if not parquet_exists(spark, out_dir):
         return spark.createDataFrame([], schemas.PLAY_LOG)
-    return spark.read.schema(OUT_SCHEMA).parquet(out_dir).select(*schemas.PLAY_LOG_COLUMNS)
+    return spark.read.schema(schemas.PLAY_LOG).parquet(out_dir)
 
 
 # Reference SQL (DuckDB): the stream's final output is the batch deduplication.
