@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from showpulse.plans import calendar, jobs, popularity, serving
+from showpulse.plans import calendar, jobs, log_quality, popularity, recommend, serving, store_admin
 from tests.conftest import data_dir
 
 
@@ -26,8 +26,13 @@ def test_period_and_event_filters_reach_the_parquet_scan(spark):
     assert "received_at" not in log_scan and "event_id" not in log_scan
 
 
-@pytest.mark.parametrize("job", [popularity.curated_popularity, popularity.market_rankings,
-                                 calendar.weekly_rankings, jobs.popularity_backfill, serving.serve_recommendations])
+@pytest.mark.parametrize("job", [
+    popularity.curated_popularity, popularity.market_rankings, popularity.show_market_reach,
+    calendar.weekly_rankings, calendar.cumulative_reach, calendar.rank_changes, calendar.show_retention,
+    calendar.market_share, jobs.popularity_backfill, jobs.run_summary, serving.serve_recommendations,
+    serving.request_hit_rate, store_admin.stale_results, store_admin.market_coverage, store_admin.list_results,
+    log_quality.duplicate_plays, log_quality.internal_traffic_report, recommend.device_recommendations,
+], ids=lambda f: f.__name__)
 def test_no_python_udfs_and_no_cartesian_products(spark, job):
     plan = _plan(job(spark, data_dir("sf0.01")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
