@@ -29,11 +29,12 @@ def first_copy_function(order: list[str] = FIRST_COPY_ORDER, columns: list[str]
         if state.exists:
             return
         parts = list(copies)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(order, na_position="first", kind="mergesort").head(1)
         state.update((True,))
-        yield rows[columns]
+        if len(parts) == 1 and len(parts[0]) == 1:
+            yield parts[0]
+            return
+        rows = pd.concat(parts, ignore_index=True)
+        yield rows.sort_values(order, na_position="first", kind="mergesort").head(1)[columns]
 
     return first_copy
 
