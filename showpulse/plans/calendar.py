@@ -129,9 +129,9 @@ def market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     plays = qualifying_plays(t.play_log, t.internal_traffic).where(in_week("playback_start"))
-    plays = market_slices(plays.withColumn("week_start", week_start("playback_start")))
-    totals = plays.groupBy("week_start", "market").agg(m.viewers().alias("market_viewers"))
-    shows = join_show_catalog(plays, t.show_content)
+    plays = plays.withColumn("week_start", week_start("playback_start"))
+    totals = market_slices(plays).groupBy("week_start", "market").agg(m.viewers().alias("market_viewers"))
+    shows = market_slices(join_show_catalog(plays, t.show_content))
     per_show = shows.groupBy("week_start", "market", *m.SHOW_KEY).agg(m.viewers().alias("viewers"))
     return (per_show.join(totals, ["week_start", "market"])
             .withColumn("share", F.when(F.col("market_viewers") > 0, F.col("viewers") / F.col("market_viewers")))
