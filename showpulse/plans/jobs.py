@@ -112,14 +112,17 @@ def _plan_runs(t: Tables, staging: str | None = None):
     """
     runs = checked_runs(t.job_runs)
     valid = runs.where(F.col("reason").isNull())
-    specs = valid.where(F.col("item_count") > 0).select(*SPEC).distinct()
-    ranked = m.rank_all(period_audience(t, specs), m.show_order(), by=SPEC)
+    # Per period, the most rows any of its runs can ask for.
+    needed = valid.where(F.col("item_count") > 0).groupBy(*SPEC).agg(F.max("item_count").alias("k_needed"))
+    ranked = m.rank_all(period_audience(t, needed.select(*SPEC)), m.show_order(), by=SPEC)
+    # Each period's group count rides along with its rows, so only the ranks
+    # some run can use are kept, and the log is read and aggregated once.
+    ranked = (ranked.withColumn("groups", F.count(F.lit(1)).over(Window.partitionBy(*SPEC)))
+              .join(needed, SPEC).where(F.col("rank") <= F.col("k_needed")).drop("k_needed"))
     if staging:
         ranked.write.mode("overwrite").parquet(staging)
         ranked = t.spark.read.parquet(staging)
-    # Group counts come from the same ranked rows, so the log is read and
-    # aggregated once for both the sizes and the rankings.
-    groups = ranked.groupBy(*SPEC).agg(F.max("rank").alias("groups"))
+    groups = ranked.select(*SPEC, "groups").distinct()
     sized = runs.join(groups, SPEC, "left").withColumn(
         "rows_count",
         F.when(F.col("reason").isNull(),
