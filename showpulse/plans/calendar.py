@@ -112,7 +112,8 @@ def rank_changes(spark: SparkSession, tables_dir: str, first_week: str = FIRST_C
 def chart_entries(spark: SparkSession, tables_dir: str, first_week: str = FIRST_COMPARED_WEEK,
                   last_week: str = LAST_COMPARED_WEEK, k: int = 10) -> DataFrame:
     """Shows in a week's global top k that were not in the previous week's top k."""
-    top = _global_weekly_ranking(Tables(spark, tables_dir)).where(F.col("rank") <= k)
+    agg = m.show_audience(weekly_show_plays(Tables(spark, tables_dir)), by=["week_start"])
+    top = m.top_k(agg, m.show_order(), k, by=["week_start"])
     current = top.where(_week_range(first_week, last_week))
     previous = top.select(F.date_add("week_start", 7).alias("week_start"), *m.SHOW_KEY)
     cond = _null_safe("c", "p", ["week_start"] + m.SHOW_KEY)
