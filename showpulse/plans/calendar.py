@@ -87,9 +87,13 @@ def cumulative_reach(spark: SparkSession, tables_dir: str, week: str = DEFAULT_W
     return filled.select("day", *m.SHOW_KEY, F.sum("new").over(running).alias("viewers"))
 
 
+def _weekly_viewers(t: Tables) -> DataFrame:
+    """Distinct viewers per week and show: all the global weekly order needs."""
+    return weekly_show_plays(t).groupBy("week_start", *m.SHOW_KEY).agg(m.viewers().alias("viewers"))
+
+
 def _global_weekly_ranking(t: Tables) -> DataFrame:
-    agg = m.show_audience(weekly_show_plays(t), by=["week_start"])
-    return m.rank_all(agg, m.show_order(), by=["week_start"])
+    return m.rank_all(_weekly_viewers(t), m.show_order(), by=["week_start"])
 
 
 def _week_range(first_week: str, last_week: str):
@@ -112,8 +116,7 @@ def rank_changes(spark: SparkSession, tables_dir: str, first_week: str = FIRST_C
 def chart_entries(spark: SparkSession, tables_dir: str, first_week: str = FIRST_COMPARED_WEEK,
                   last_week: str = LAST_COMPARED_WEEK, k: int = 10) -> DataFrame:
     """Shows in a week's global top k that were not in the previous week's top k."""
-    agg = m.show_audience(weekly_show_plays(Tables(spark, tables_dir)), by=["week_start"])
-    top = m.top_k(agg, m.show_order(), k, by=["week_start"])
+    top = m.top_k(_weekly_viewers(Tables(spark, tables_dir)), m.show_order(), k, by=["week_start"])
     current = top.where(_week_range(first_week, last_week))
     previous = top.select(F.date_add("week_start", 7).alias("week_start"), *m.SHOW_KEY)
     cond = _null_safe("c", "p", ["week_start"] + m.SHOW_KEY)
