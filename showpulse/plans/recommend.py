@@ -32,7 +32,8 @@ def home_markets(plays: DataFrame) -> DataFrame:
 
 def recommend_for_devices(joined: DataFrame, k: int = 10) -> DataFrame:
     """Top k unwatched shows of each device's home market, topped up from the global chart."""
-    charts = m.rank_all(m.show_audience(market_slices(joined), by=["market"]), m.show_order(), by=["market"])
+    audience = market_slices(joined).groupBy("market", *m.SHOW_KEY).agg(m.viewers().alias("viewers"))
+    charts = m.rank_all(audience, m.show_order(), by=["market"])
     charts = charts.select("market", F.col("rank").alias("chart_rank"), *m.SHOW_KEY, "viewers")
     watched = joined.where(F.col("device_id").isNotNull()).select("device_id", *m.SHOW_KEY).distinct()
     seen = watched.groupBy("device_id").agg(F.count(F.lit(1)).alias("w"))
