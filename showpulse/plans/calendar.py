@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from showpulse.functions.periods import day_end, in_month, in_week, month_start, week_start
 from showpulse.operators import metrics as m
+from showpulse.operators.running import rank_in_groups
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
 from showpulse.plans.popularity import market_slices, rank_shows, show_plays
 from showpulse.session import fresh_dir
@@ -93,7 +94,15 @@ def _weekly_viewers(t: Tables) -> DataFrame:
 
 
 def _global_weekly_ranking(t: Tables) -> DataFrame:
-    return m.rank_all(_weekly_viewers(t), m.show_order(), by=["week_start"])
+    """Every show of every week with its rank: most viewers first, then show id and title, NULLs last.
+
+    Weeks can hold very many shows, so ranks come from a range-partitioned
+    numbering rather than one sorted window partition per week.
+    """
+    order = F.struct(F.col("week_start"), (-F.col("viewers")).alias("fewer_viewers"),
+                     F.col("show_id").isNull().alias("no_id"), F.col("show_id").alias("id"),
+                     F.col("show_title").isNull().alias("no_title"), F.col("show_title").alias("title"))
+    return rank_in_groups(_weekly_viewers(t), ["week_start"], order)
 
 
 def _week_range(first_week: str, last_week: str):

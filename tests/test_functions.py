@@ -119,3 +119,18 @@ def test_first_delivery_ties_break_by_columns_nulls_first(spark):
     ]
     got = {r.event_id: tuple(r) for r in first_deliveries(spark.createDataFrame(rows, schemas.PLAY_LOG)).collect()}
     assert got == {1: rows[1], 2: rows[4], 3: rows[5]}
+
+
+def test_rank_in_groups_matches_window_ranks(spark):
+    from pyspark.sql import Window
+
+    from showpulse.operators.running import rank_in_groups
+
+    rng = random.Random(5)
+    rows = [(rng.randint(1, 4), rng.choice([None, "a", "b", "c"]), i, rng.randint(0, 9)) for i in range(600)]
+    df = spark.createDataFrame(rows, "g int, t string, id int, v int")
+    key = F.struct("g", (-F.col("v")).alias("nv"), F.col("t").isNull().alias("nt"), "t", "id")
+    got = {r.id: r["rank"] for r in rank_in_groups(df, ["g"], key).collect()}
+    w = Window.partitionBy("g").orderBy(F.desc("v"), F.asc_nulls_last("t"), "id")
+    want = {r.id: r.rk for r in df.select("id", F.row_number().over(w).alias("rk")).collect()}
+    assert got == want
