@@ -45,6 +45,17 @@ def per_session(plays: DataFrame, keys: list[str]) -> DataFrame:
     return plays.groupBy(*keys, "device_id", "session_id").agg(F.sum("duration_s").alias("duration_s"))
 
 
+def show_sort_key(by: list[str] | None = None) -> Column:
+    """The show order as one sortable struct, led by the ``by`` slice columns.
+
+    Most viewers first, then show id and title ascending with NULLs last;
+    used to rank large slices without sorting each slice in one task.
+    """
+    return F.struct(*[F.col(c) for c in (by or [])], (-F.col("viewers")).alias("fewer_viewers"),
+                    F.col("show_id").isNull().alias("no_id"), F.col("show_id").alias("id"),
+                    F.col("show_title").isNull().alias("no_title"), F.col("show_title").alias("title"))
+
+
 def show_audience(plays: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Viewers, sessions and minutes per show (and per ``by`` slice columns)."""
     keys = list(by or []) + SHOW_KEY

@@ -99,10 +99,7 @@ def _global_weekly_ranking(t: Tables) -> DataFrame:
     Weeks can hold very many shows, so ranks come from a range-partitioned
     numbering rather than one sorted window partition per week.
     """
-    order = F.struct(F.col("week_start"), (-F.col("viewers")).alias("fewer_viewers"),
-                     F.col("show_id").isNull().alias("no_id"), F.col("show_id").alias("id"),
-                     F.col("show_title").isNull().alias("no_title"), F.col("show_title").alias("title"))
-    return rank_in_groups(_weekly_viewers(t), ["week_start"], order)
+    return rank_in_groups(_weekly_viewers(t), ["week_start"], m.show_sort_key(["week_start"]))
 
 
 def _week_range(first_week: str, last_week: str):

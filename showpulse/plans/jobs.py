@@ -18,6 +18,7 @@ from showpulse.functions.payloads import RANKING_FIELDS, encode_ranking
 from showpulse.functions.periods import bound_timestamp, market_label, result_key, slice_label
 from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
+from showpulse.operators.running import rank_in_groups
 from showpulse.plans.popularity import DEFAULT_END, DEFAULT_START, show_plays, rank_shows
 from showpulse.session import fresh_dir, parquet_exists
 from showpulse.sources import result_store
@@ -114,11 +115,14 @@ def _plan_runs(t: Tables, staging: str | None = None):
     valid = runs.where(F.col("reason").isNull())
     # Per period, the most rows any of its runs can ask for.
     needed = valid.where(F.col("item_count") > 0).groupBy(*SPEC).agg(F.max("item_count").alias("k_needed"))
-    ranked = m.rank_all(period_audience(t, needed.select(*SPEC)), m.show_order(), by=SPEC)
-    # Each period's group count rides along with its rows, so only the ranks
-    # some run can use are kept, and the log is read and aggregated once.
-    ranked = (ranked.withColumn("groups", F.count(F.lit(1)).over(Window.partitionBy(*SPEC)))
-              .join(needed, SPEC).where(F.col("rank") <= F.col("k_needed")).drop("k_needed"))
+    audience = period_audience(t, needed.select(*SPEC))
+    # Ranks come from a range-partitioned numbering, so a period with very many
+    # shows is not sorted in one task; each period's group count rides along
+    # with its rows, and only the ranks some run can use are kept.
+    ranked = rank_in_groups(audience, SPEC, m.show_sort_key(SPEC))
+    groups = audience.groupBy(*SPEC).agg(F.count(F.lit(1)).alias("groups"))
+    ranked = (ranked.join(needed, SPEC).where(F.col("rank") <= F.col("k_needed")).drop("k_needed")
+              .join(groups, SPEC))
     if staging:
         ranked.write.mode("overwrite").parquet(staging)
         ranked = t.spark.read.parquet(staging)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
+from showpulse.operators.running import rank_in_groups
 from showpulse.plans.popularity import market_slices
 from showpulse.sources.tables import Tables
 
@@ -33,7 +34,7 @@ def home_markets(plays: DataFrame) -> DataFrame:
 def recommend_for_devices(joined: DataFrame, k: int = 10) -> DataFrame:
     """Top k unwatched shows of each device's home market, topped up from the global chart."""
     audience = market_slices(joined).groupBy("market", *m.SHOW_KEY).agg(m.viewers().alias("viewers"))
-    charts = m.rank_all(audience, m.show_order(), by=["market"])
+    charts = rank_in_groups(audience, ["market"], m.show_sort_key(["market"]))
     charts = charts.select("market", F.col("rank").alias("chart_rank"), *m.SHOW_KEY, "viewers")
     watched = joined.where(F.col("device_id").isNotNull()).select("device_id", *m.SHOW_KEY).distinct()
     seen = watched.groupBy("device_id").agg(F.count(F.lit(1)).alias("w"))
