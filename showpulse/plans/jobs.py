@@ -18,7 +18,6 @@ from showpulse.functions.payloads import RANKING_FIELDS, encode_ranking
 from showpulse.functions.periods import bound_timestamp, market_label, result_key, slice_label
 from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
-from showpulse.operators.running import rank_in_groups
 from showpulse.plans.popularity import DEFAULT_END, DEFAULT_START, show_plays, rank_shows
 from showpulse.session import fresh_dir, parquet_exists
 from showpulse.sources import result_store
@@ -116,10 +115,11 @@ def _plan_runs(t: Tables, staging: str | None = None):
     # Per period, the most rows any of its runs can ask for.
     needed = valid.where(F.col("item_count") > 0).groupBy(*SPEC).agg(F.max("item_count").alias("k_needed"))
     audience = period_audience(t, needed.select(*SPEC))
-    # Ranks come from a range-partitioned numbering, so a period with very many
-    # shows is not sorted in one task; each period's group count rides along
-    # with its rows, and only the ranks some run can use are kept.
-    ranked = rank_in_groups(audience, SPEC, m.show_sort_key(SPEC))
+    # No run needs more rows than the largest item count, so a top-k with that
+    # bound lets every partition keep only that many rows per period before
+    # the final sort; each period's group count rides along with its rows.
+    k_max = needed.agg(F.max("k_needed")).first()[0] or 0
+    ranked = m.top_k(audience, m.show_order(), k_max, by=SPEC)
     groups = audience.groupBy(*SPEC).agg(F.count(F.lit(1)).alias("groups"))
     ranked = (ranked.join(needed, SPEC).where(F.col("rank") <= F.col("k_needed")).drop("k_needed")
               .join(groups, SPEC))
