@@ -314,7 +314,7 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     """Group documents whose shingle sets are linked, directly or through others.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
-    ``doc_id, n_shingles, component_id`` with one row per input row.
+    ``doc_id, n_shingles, component_id, text_hash`` with one row per input row.
     ``component_id`` is the smallest id of the group.  A text with fewer words
     than ``width`` has its whole sequence as its one shingle.  Null texts and
     texts without words have no shingles and link with nothing.  Rows that
@@ -341,8 +341,8 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     labels = sets.select("set_key", F.col("doc_id").alias("alone")).join(
         groups.join(lowest, "component").select(F.col("node").alias("set_key"), "low"), "set_key", "left")
     labels = labels.select("set_key", F.coalesce("low", "alone").alias("component_id"))
-    return (keyed.select("doc_id", "set_key", "n_shingles").join(labels, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    return (keyed.drop("sketch").join(labels, "set_key", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"))
 
 
 def similar_document_groups(spark, tables: str) -> DataFrame:
