@@ -296,7 +296,8 @@ def candidate_edges(texts: DataFrame, sets: DataFrame, width: int, percent: int)
         F.col("set_key").alias("a"), F.col("head").alias("b"))
     staying = (tied.join(judged.where(F.col("apart") > reach).select("set_key", "head"), ["set_key", "head"])
                .select(F.col("entry").alias("grp"), "set_key").distinct())
-    rest = staying.join(sets.withColumnRenamed("sketch", "payload"), "set_key")
+    several = staying.groupBy("grp").count().where("count > 1").select("grp")
+    rest = staying.join(several, "grp").join(sets.withColumnRenamed("sketch", "payload"), "set_key")
     return near.unionAll(compare_in_blocks(rest, _sketch_links, percent))
 
 
