@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, functions as F
 
 # Accepted spellings of a period bound.
-BOUND_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+BOUND_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 _BOUND_RE = re.compile(BOUND_PATTERN)
 
 # Namespace that starts every published result key.
@@ -28,7 +28,7 @@ def _col(c) -> Column:
 def bound_timestamp(text) -> Column:
     """Timestamp of a bound given as text, NULL unless well formed and a real date."""
     text = _col(text)
-    return F.when(text.rlike(BOUND_PATTERN), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"\A{BOUND_PATTERN}\z"), text.try_cast("timestamp_ntz"))
 
 
 def is_valid_bound(text) -> Column:
@@ -37,7 +37,7 @@ def is_valid_bound(text) -> Column:
 
 def parse_bound(text: str) -> _dt.datetime:
     """Check a bound passed as a parameter and return it as a naive datetime."""
-    if text is None or not _BOUND_RE.match(text):
+    if text is None or not _BOUND_RE.fullmatch(text):
         raise ValueError(f"period bound must be YYYY-MM-DD[ HH:MM:SS], got {text!r}")
     return _dt.datetime.fromisoformat(text.replace("T", " "))
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from showpulse.functions.payloads import RANKING_FIELDS, encode_ranking
+from showpulse.functions.payloads import RANKING_FIELDS, encode_ranking, payload_elements
 from showpulse.functions.periods import bound_timestamp, market_label, result_key, slice_label
 from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
@@ -63,7 +63,7 @@ def validate_job_runs(spark: SparkSession, tables_dir: str, quarantine_dir: str
 
 def key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result keys written by several runs, how their arguments differ and who writes last."""
-    keyed = result_keys(spark, tables_dir).join(Tables(spark, tables_dir).job_runs, "run_id")
+    keyed = Tables(spark, tables_dir).job_runs.withColumn("result_key", result_key("start_date", "end_date", "dma_id"))
     return (keyed.where(F.col("result_key").isNotNull()).groupBy("result_key")
             .agg(F.count(F.lit(1)).alias("runs"),
                  F.count_distinct(F.struct("start_date", "end_date", "item_count")).alias("variants"),
@@ -76,10 +76,10 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     runs = t.job_runs.withColumn("result_key", result_key("start_date", "end_date", "dma_id"))
     stored = t.cache_entries.select(F.col("cache_key").alias("result_key"),
-                                    F.json_array_length("payload").alias("stored_rows"))
+                                    F.size(payload_elements("payload")).alias("stored_rows"))
     return runs.join(stored, "result_key", "left").select(
         "run_id", F.lit("success").alias("status"), "start_date", "end_date", "dma_id", "item_count",
-        "result_key", F.coalesce(F.col("stored_rows"), F.lit(0)).cast("long").alias("rows_count"))
+        "result_key", F.greatest(F.col("stored_rows"), F.lit(0)).cast("long").alias("rows_count"))
 
 
 def period_audience(t: Tables, specs: DataFrame) -> DataFrame:

@@ -66,9 +66,9 @@ def lookup_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact store lookup of every accepted request's key."""
     t = Tables(spark, tables_dir)
     accepted = keyed_requests(t.recommend_requests).where(F.col("status") == "ok")
-    store = t.cache_entries.select(F.col("cache_key").alias("result_key"), "payload")
+    store = t.cache_entries.select(F.col("cache_key").alias("result_key"), "payload", F.lit(True).alias("stored"))
     return (accepted.join(store, "result_key", "left")
-            .select("request_id", "result_key", F.col("payload").isNotNull().alias("found"), "payload"))
+            .select("request_id", "result_key", F.col("stored").isNotNull().alias("found"), "payload"))
 
 
 def stored_items(store: DataFrame, keys: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Every file is checked against the declared log schema before it is read:
 files whose columns or types differ are rejected rather than cast, so a
 producer that changes its format cannot silently change results.  Loaded
 rows are written unchanged, with ``play_date`` added for partition pruning.
+The table keeps a list of the files it was loaded from, so loading a file again
+adds nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from showpulse import schemas
-from showpulse.session import fresh_dir
+from showpulse.session import fresh_dir, parquet_exists
 from showpulse.sources.tables import table_path
 
 
@@ -60,21 +62,32 @@ def with_play_date(log: DataFrame) -> DataFrame:
 
 
 def load_log_files(spark: SparkSession, paths: list[str], table_dir: str) -> LoadReport:
-    """Check, read and store log files as a ``play_date``-partitioned table."""
+    """Check log files and append their rows to a ``play_date``-partitioned table.
+
+    Earlier rows stay, and files loaded before are passed over.  The caller
+    must look at ``rejected``: the rows of those files are not in the table.
+    """
     accepted, rejected = check_files(spark, paths)
     report = LoadReport(table=table_dir, accepted=accepted, rejected=rejected)
-    if accepted:
-        log = spark.read.schema(schemas.PLAY_LOG).parquet(*accepted)
-        with_play_date(log).write.mode("overwrite").partitionBy("play_date").parquet(table_dir)
+    loaded_files = f"{table_dir}/_loaded_files"  # readers of the table skip names with an underscore
+    before = {r.file for r in spark.read.parquet(loaded_files).collect()} if parquet_exists(spark, loaded_files) else set()
+    new = [f for f in accepted if f not in before]
+    if new:
+        log = spark.read.schema(schemas.PLAY_LOG).parquet(*new)
+        with_play_date(log).write.mode("append").partitionBy("play_date").parquet(table_dir)
+        spark.createDataFrame([(f,) for f in new], "file string").coalesce(1).write.mode("append").parquet(loaded_files)
     return report
 
 
 def load_play_log(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Load the folder's play_log files into a day-partitioned table and return the table."""
+    """Load the folder's play_log files into a day-partitioned table and return the table.
+
+    Raises ``ValueError`` if a file does not have the declared schema.
+    """
     out = table_dir or fresh_dir(spark, "play-log-by-day")
     report = load_log_files(spark, [table_path(tables_dir, "play_log")], out)
-    if not report.accepted:
-        raise ValueError(f"no play_log file matches the declared schema: {report.rejected}")
+    if report.rejected:
+        raise ValueError(f"play_log files without the declared schema: {report.rejected}")
     return spark.read.parquet(out).select(*schemas.PLAY_LOG_COLUMNS, "play_date")
 
 

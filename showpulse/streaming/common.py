@@ -18,29 +18,24 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from showpulse import schemas
 from showpulse.session import fresh_dir
+from showpulse.sources.tables import table_path
 
 
-def play_log_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
-                    file_glob: str | None = None) -> DataFrame:
-    """The playback log as a stream of Parquet files arriving in folder ``source``.
+def play_log_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The playback log as a stream of Parquet files arriving in folder ``source`` (or that one file).
 
-    Files are read with the declared schema, oldest first; ``file_glob``
-    limits the stream to matching file names.
+    Files are read with the declared schema, oldest first.
     """
     reader = spark.readStream.schema(schemas.PLAY_LOG)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source)
 
 
 def log_stream(spark: SparkSession, tables_dir: str, source: str | None,
                files_per_batch: int | None) -> DataFrame:
-    """Stream an arrival folder, or by default the ``play_log`` table file of ``tables_dir``."""
-    if source:
-        return play_log_stream(spark, source, files_per_batch)
-    return play_log_stream(spark, tables_dir, files_per_batch, file_glob="play_log.parquet")
+    """Stream an arrival folder, or by default the ``play_log`` table of ``tables_dir``, one file or many."""
+    return play_log_stream(spark, source or table_path(tables_dir, "play_log"), files_per_batch)
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str,

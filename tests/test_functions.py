@@ -20,8 +20,11 @@ def _glob_match(text, pattern):
 
 
 def test_glob_matches_case_sensitively_and_literally(spark):
-    keys = ["user:1", "user:2", "other:key", "User:3", "a%b", "a_b", "axb", "a!b", "key[1]", "", "recsvc:x:global"]
-    patterns = ["user:*", "*", "?ser:?", "a%b", "a_b", "a!b", "key[1]", "*:global", "", "U*", None]
+    week = "recsvc:popularity:curated:2024-01-08:2024-01-14"
+    keys = [f"{week}:global", f"{week}:501", f"{week}:50", f"{week.upper()}:501", "task-meta-7f", "task_meta_7f",
+            "session:100%", "session:100x", "session:[ab]", "session:a", "session:!", ""]
+    patterns = [f"{week}:*", f"{week}:5??", "*:global", "task?meta?7f", "task_meta_7f", "session:100%", "session:[ab]",
+                "session:?", "TASK*", "*", "", None]
     df = spark.createDataFrame([(k, p) for k in keys for p in patterns], "k string, p string")
     got = {(r.k, r.p): r.m for r in df.select("k", "p", glob.matches_glob(F.col("k"), F.col("p")).alias("m")).collect()}
     for k in keys:

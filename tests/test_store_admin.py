@@ -39,11 +39,14 @@ def _simulate(entries, commands):
 
 
 def test_commands_match_simulation(spark, tmp_path):
-    entries = [(f"user:{i}", "x" * (i * 1000)) for i in range(1, 6)] + [("other:key", "é" * 100), ("a_b", "v")]
-    commands = [(1, "keys", "user:*", None), (2, "stats", None, None), (3, "delete", "user:2", None),
-                (4, "get", "user:2", None), (5, "delete", "user:2", None), (6, "keys", "user:?", 2),
-                (7, "stats", None, None), (8, "get", "other:key", None), (9, "keys", None, 0),
-                (10, "keys", "a_?", None), (11, "delete", "missing", None), (12, "keys", "USER:*", None)]
+    # Made-up values under keys of the store's own forms.
+    week = "recsvc:popularity:curated:2024-01-{:02d}:2024-01-{:02d}:{}"
+    weeks = [week.format(d, d + 6, "global") for d in (1, 8, 15, 22)]
+    entries = [(k, "x" * (n * 1500)) for n, k in enumerate(weeks, 1)] + [("task-meta-1a", "é" * 90), ("session:9", "v")]
+    commands = [(1, "stats", None, None), (2, "keys", "recsvc:popularity:*", None), (3, "get", weeks[1], None),
+                (4, "delete", weeks[1], None), (5, "get", weeks[1], None), (6, "delete", weeks[1], None),
+                (7, "keys", "*:global", 2), (8, "keys", "task-meta-??", None), (9, "keys", "RECSVC:*", None),
+                (10, "delete", "session:10", None), (11, "keys", None, 0), (12, "stats", None, None)]
     tables = tmp_path / "tables"
     tables.mkdir()
     spark.createDataFrame([(k, v, T) for k, v in entries], schemas.CACHE_ENTRIES).write.parquet(
