@@ -33,7 +33,7 @@ KINDS = [
 ]
 # A name, a colon or equals sign, and a value with a digit in it.
 INTRODUCED = (r"(?<![A-Za-z])[A-Za-z]{2,24}+\x20?[:=]\x20?[\x22']?"
-              r"(?=[A-Za-z@._%+-]{0,40}[0-9])[A-Za-z0-9@._%+-]{6,64}+")
+              r"(?=[A-Za-z@._%+-]{0,40}[0-9])[A-Za-z0-9@._%+-]{5,63}[A-Za-z0-9]")
 INTRODUCTION = r"^[A-Za-z]+\x20?[:=]\x20?[\x22']?"
 ROUNDS = 3
 LEAST_SEEDS = 3
