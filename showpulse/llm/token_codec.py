@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, functions as F
 
 # Characters that a leaf of the tree has at most, and pieces and bytes of output that are kept at a time.
 LEAF = 2048
-CACHED_PIECES = 600_000
+CACHED_PIECES = 250_000
 OUTPUT_BYTES = 8 << 20
 
 Token = tuple[int, int, int]  # id, start, end
