@@ -22,7 +22,7 @@ from showpulse.sources.tables import table_path
 
 
 def play_log_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """The playback log as a stream of Parquet files arriving in folder ``source`` (or that one file).
+    """The playback log as a stream of Parquet files arriving in folder ``source``.
 
     Files are read with the declared schema, oldest first.
     """
@@ -34,8 +34,13 @@ def play_log_stream(spark: SparkSession, source: str, files_per_batch: int | Non
 
 def log_stream(spark: SparkSession, tables_dir: str, source: str | None,
                files_per_batch: int | None) -> DataFrame:
-    """Stream an arrival folder, or by default the ``play_log`` table of ``tables_dir``, one file or many."""
-    return play_log_stream(spark, source or table_path(tables_dir, "play_log"), files_per_batch)
+    """Stream an arrival folder, or by default the ``play_log`` table of ``tables_dir``, one file or many.
+
+    A stream takes a single file only if its path is a pattern, so the last
+    letter of the table's name is written as one.
+    """
+    table = table_path(tables_dir, "play_log")
+    return play_log_stream(spark, source or f"{table[:-1]}[{table[-1]}]", files_per_batch)
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
