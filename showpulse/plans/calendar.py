@@ -130,6 +130,37 @@ def chart_entries(spark: SparkSession, tables_dir: str, first_week: str = FIRST_
         "week_start", F.col("rank").cast("int").alias("rank"), *m.SHOW_KEY, "viewers")
 
 
+def backtest_rankings(spark: SparkSession, tables_dir: str, first_week: str = FIRST_COMPARED_WEEK,
+                      last_week: str = LAST_COMPARED_WEEK, k: int = 10) -> DataFrame:
+    """How much of each week's audience watches a show that the week before ranked in its top k.
+
+    Per week and market: the distinct viewers, those reached by the market's
+    own previous list and those reached by the previous global list.  The short
+    lists are joined to the plays by week and show, so plays are not compared
+    with every list.
+    """
+    t = Tables(spark, tables_dir)
+    plays = weekly_show_plays(t)
+    charts = m.top_k(market_slices(plays).groupBy("week_start", "market", *m.SHOW_KEY)
+                     .agg(m.viewers().alias("viewers")), m.show_order(), k, by=["week_start", "market"])
+    listed = (charts.groupBy(F.date_add("week_start", 7).alias("week_start"), *m.SHOW_KEY)
+              .agg(F.collect_set("market").alias("listed_in")))
+    watched = plays.where(F.col("device_id").isNotNull() & _week_range(first_week, last_week))
+    cond = _null_safe("p", "l", ["week_start"] + m.SHOW_KEY)
+    tagged = market_slices(watched.alias("p").join(listed.alias("l"), cond, "left")
+                           .select("p.week_start", "p.device_id", "p.dma_id", "l.listed_in"))
+
+    def on_list(market):
+        return F.coalesce(F.array_contains("listed_in", market), F.lit(False))
+
+    devices = tagged.groupBy("week_start", "market", "device_id").agg(
+        F.bool_or(on_list(F.col("market"))).alias("own"), F.bool_or(on_list(F.lit("global"))).alias("everywhere"))
+    return (devices.groupBy("week_start", "market")
+            .agg(F.count(F.lit(1)).alias("audience"), F.count_if("own").alias("reached"),
+                 F.count_if("everywhere").alias("reached_global"))
+            .withColumn("hit_rate", F.col("reached") / F.col("audience")))
+
+
 def market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per week, market and show: its viewers, the market's viewers and the show's share.
 
@@ -317,3 +348,39 @@ SELECT p.week_start, p.market, p.show_title, p.show_id, p.viewers, t.market_view
        CASE WHEN t.market_viewers > 0 THEN p.viewers / t.market_viewers END AS share
 FROM per_show p JOIN totals t USING (week_start, market)
 """
+
+BACKTEST_RANKINGS_SQL = """
+WITH p AS (
+  SELECT CAST(date_trunc('week', l.playback_start) AS DATE) AS week_start, l.device_id, l.dma_id, s.show_id, s.show_title
+  FROM play_log l JOIN show_content s ON l.content_id = s.content_id
+  WHERE l.event_type_id = 1000
+    AND l.playback_start <= CAST(date_trunc('week', l.playback_start) AS TIMESTAMP) + INTERVAL 7 DAY - INTERVAL 1 SECOND
+    AND NOT EXISTS (SELECT 1 FROM internal_traffic i WHERE i.ip_address = l.device_ip)
+),
+s AS (
+  SELECT *, 'global' AS market FROM p
+  UNION ALL
+  SELECT *, CAST(dma_id AS VARCHAR) FROM p WHERE dma_id IS NOT NULL AND dma_id <> 0
+),
+top AS (
+  SELECT week_start, market, show_id, show_title FROM s GROUP BY week_start, market, show_id, show_title
+  QUALIFY row_number() OVER (PARTITION BY week_start, market ORDER BY count(DISTINCT device_id) DESC,
+                             show_id ASC NULLS LAST, show_title ASC NULLS LAST) <= 10
+),
+d AS (
+  SELECT DISTINCT week_start, market, device_id, show_id, show_title FROM s
+  WHERE device_id IS NOT NULL AND week_start BETWEEN DATE '2024-01-08' AND DATE '2024-03-25'
+),
+f AS (
+  SELECT d.week_start, d.market, d.device_id, o.week_start IS NOT NULL AS own, g.week_start IS NOT NULL AS everywhere
+  FROM d
+  LEFT JOIN top o ON o.week_start = d.week_start - 7 AND o.market = d.market
+        AND o.show_id IS NOT DISTINCT FROM d.show_id AND o.show_title IS NOT DISTINCT FROM d.show_title
+  LEFT JOIN top g ON g.week_start = d.week_start - 7 AND g.market = 'global'
+        AND g.show_id IS NOT DISTINCT FROM d.show_id AND g.show_title IS NOT DISTINCT FROM d.show_title
+)
+SELECT week_start, market, count(DISTINCT device_id) AS audience, count(DISTINCT device_id) FILTER (own) AS reached,
+       count(DISTINCT device_id) FILTER (everywhere) AS reached_global,
+       count(DISTINCT device_id) FILTER (own) / count(DISTINCT device_id) AS hit_rate
+FROM f GROUP BY ALL
+"""

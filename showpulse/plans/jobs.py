@@ -71,9 +71,9 @@ def key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("runs") > 1))
 
 
-def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_summary(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each requested run with its key and the number of rows stored under that key."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, store_dir)
     runs = t.job_runs.withColumn("result_key", result_key("start_date", "end_date", "dma_id"))
     stored = t.cache_entries.select(F.col("cache_key").alias("result_key"),
                                     F.size(payload_elements("payload")).alias("stored_rows"))

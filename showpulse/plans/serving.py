@@ -62,9 +62,9 @@ def slice_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).recommend_requests.select("request_id", item_limit().alias("item_limit"))
 
 
-def lookup_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lookup_results(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Exact store lookup of every accepted request's key."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, store_dir)
     accepted = keyed_requests(t.recommend_requests).where(F.col("status") == "ok")
     store = t.cache_entries.select(F.col("cache_key").alias("result_key"), "payload", F.lit(True).alias("stored"))
     return (accepted.join(store, "result_key", "left")
@@ -95,16 +95,16 @@ def answer_requests(requests: DataFrame, store: DataFrame) -> DataFrame:
         F.when(ok & F.coalesce(servable, F.lit(False)), sliced).otherwise(empty_items()).alias("items"))
 
 
-def serve_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def serve_recommendations(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Answer every recommendation request from the store with an ordered item list."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, store_dir)
     return answer_requests(t.recommend_requests, t.cache_entries).select(
         "request_id", "status", "result_key", "found", "items")
 
 
-def request_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def request_hit_rate(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Per request date: requests, accepted, found, served with items, and found / accepted."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, store_dir)
     answers = answer_requests(t.recommend_requests, t.cache_entries)
     accepted = F.col("status") == "ok"
     return (answers.groupBy(F.to_date("requested_at").alias("day"))

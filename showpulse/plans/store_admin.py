@@ -18,6 +18,7 @@ from showpulse.operators.plays import qualifying_plays, filter_playback_events
 from showpulse.operators.running import global_row_number, running_totals
 from showpulse.plans.popularity import market_slices
 from showpulse.plans.jobs import open_store
+from showpulse.session import fresh_dir
 from showpulse.sources import result_store
 from showpulse.sources.tables import Tables
 
@@ -30,22 +31,22 @@ def _elements(entries: DataFrame) -> DataFrame:
     return entries.select("cache_key", F.posexplode(payload_elements("payload")).alias("pos0", "element"))
 
 
-def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decode_payloads(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every element of every stored JSON array, with its 1-based position, as JSON text."""
-    elements = _elements(Tables(spark, tables_dir).cache_entries)
+    elements = _elements(Tables(spark, tables_dir, store_dir).cache_entries)
     return elements.select("cache_key", (F.col("pos0") + 1).cast("int").alias("pos"),
                            F.to_json("element").alias("element"))
 
 
-def to_content_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+def to_content_items(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stored ranking rows shaped as show items; other elements give no rows."""
-    elements = _elements(Tables(spark, tables_dir).cache_entries)
+    elements = _elements(Tables(spark, tables_dir, store_dir).cache_entries)
     return (elements.where(is_ranking_row(F.col("element")))
             .select("cache_key", (F.col("pos0") + 1).cast("int").alias("pos"),
                     ranking_row_item(F.col("element")).alias("item")))
 
 
-def validate_items(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+def validate_items(spark: SparkSession, tables_dir: str, n: int = 10, store_dir: str | None = None) -> DataFrame:
     """Whether each stored value's first n elements may all be served."""
     elements = payload_elements("payload")
 
@@ -55,14 +56,15 @@ def validate_items(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
         return F.coalesce(row_ok, F.lit(False)) | is_valid_item(e)
 
     valid = (F.coalesce(F.size(elements), F.lit(0)) > 0) & F.forall(F.slice(elements, 1, n), ok)
-    return Tables(spark, tables_dir).cache_entries.select(
+    return Tables(spark, tables_dir, store_dir).cache_entries.select(
         "cache_key", F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
 def list_results(spark: SparkSession, tables_dir: str,
-                 pattern: str | None = "recsvc:popularity:curated:*:global", limit: int | None = None) -> DataFrame:
+                 pattern: str | None = "recsvc:popularity:curated:*:global", limit: int | None = None, store_dir: str | None = None) -> DataFrame:
     """Keys matching a glob, sorted by code point, numbered from 1, cut to ``limit``."""
-    keys = Tables(spark, tables_dir).cache_entries.where(matches_glob(F.col("cache_key"), pattern)).select("cache_key")
+    entries = Tables(spark, tables_dir, store_dir).cache_entries
+    keys = entries.where(matches_glob(F.col("cache_key"), pattern)).select("cache_key")
     if limit is not None:
         # A bounded listing keeps only the first ``limit`` keys of every partition.
         numbered = keys.select(F.row_number().over(Window.orderBy("cache_key")).alias("pos"), "cache_key")
@@ -78,9 +80,16 @@ def store_size(entries: DataFrame) -> DataFrame:
                        .alias("size_mib"))
 
 
-def result_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def result_stats(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Number of stored values and their total UTF-8 size in MiB (two decimals, half even)."""
-    return store_size(Tables(spark, tables_dir).cache_entries)
+    return store_size(Tables(spark, tables_dir, store_dir).cache_entries)
+
+
+def _written(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows written out and read back, so that they describe the store as it was before it changes."""
+    path = f"{fresh_dir(rows.sparkSession, purpose)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def drop_results(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -89,8 +98,9 @@ def drop_results(spark: SparkSession, tables_dir: str, store_dir: str | None = N
     gone = (t.cache_commands.where((F.col("op") == "delete") & F.col("arg").isNotNull())
             .select(F.col("arg").alias("cache_key")).distinct())
     store = open_store(spark, t, store_dir)
-    existed = gone.join(t.cache_entries.select("cache_key", F.lit(True).alias("found")), "cache_key", "left")
-    report = existed.select("cache_key", F.coalesce("found", F.lit(False)).alias("existed"))
+    held = result_store.read_store(spark, store).select("cache_key", F.lit(True).alias("found"))
+    existed = gone.join(held, "cache_key", "left")
+    report = _written(existed.select("cache_key", F.coalesce("found", F.lit(False)).alias("existed")), "drop-report")
     result_store.delete(spark, store, gone)
     return report
 
@@ -129,8 +139,9 @@ def run_cache_commands(spark: SparkSession, tables_dir: str, store_dir: str | No
     waits for the previous one.  Deletions are persisted to the store.
     """
     t = Tables(spark, tables_dir)
+    store = open_store(spark, t, store_dir)
     cmds = t.cache_commands
-    entries = t.cache_entries
+    entries = result_store.read_store(spark, store)
     first_delete = (cmds.where((F.col("op") == "delete") & F.col("arg").isNotNull())
                     .groupBy(F.col("arg").alias("cache_key")).agg(F.min("cmd_id").alias("deleted_at")))
     state = entries.join(first_delete, "cache_key", "left").withColumn("bytes", F.octet_length("payload"))
@@ -156,12 +167,11 @@ def run_cache_commands(spark: SparkSession, tables_dir: str, store_dir: str | No
         F.col("deleted_at").alias("cmd_id"), F.lit(1).cast("long").alias("n"), F.col("bytes").cast("long").alias("b"))
     stats_cmds = cmds.where(F.col("op") == "stats").select("cmd_id", F.lit(0).cast("long").alias("n"),
                                                           F.lit(0).cast("long").alias("b"))
-    running = running_totals(deletions.unionByName(stats_cmds.select("cmd_id", "n", "b")), "cmd_id", ["n", "b"])
-    totals = store_size(entries).select(F.col("keys").alias("total_keys"),
-                                        F.lit(None).alias("unused")).drop("unused")
-    total_bytes = entries.agg(F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).alias("total_bytes"))
+    running = running_totals(deletions.unionByName(stats_cmds), "cmd_id", ["n", "b"])
+    totals = entries.agg(F.count(F.lit(1)).alias("total_keys"),
+                         F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).alias("total_bytes"))
     stats_out = (running.join(stats_cmds.select("cmd_id"), "cmd_id", "left_semi")
-                 .crossJoin(totals).crossJoin(total_bytes)
+                 .crossJoin(totals)
                  .select("cmd_id", F.lit("ok").alias("status"), F.lit(None).cast("array<string>").alias("keys"),
                          F.lit(None).cast("string").alias("value"),
                          (F.col("total_keys") - F.col("running_n")).alias("key_count"),
@@ -192,9 +202,9 @@ def run_cache_commands(spark: SparkSession, tables_dir: str, store_dir: str | No
         F.lit(None).cast("string").alias("value"), F.lit(None).cast("long").alias("key_count"),
         F.lit(None).cast("double").alias("size_mib"))
 
-    store = open_store(spark, t, store_dir)
+    answers = _written(single_out.unionByName(stats_out).unionByName(keys_out).unionByName(other), "command-answers")
     result_store.delete(spark, store, first_delete.select("cache_key"))
-    return single_out.unionByName(stats_out).unionByName(keys_out).unionByName(other)
+    return answers
 
 
 _POPULARITY_KEY = (r"^{ns}:popularity:curated:([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?:"
@@ -202,32 +212,58 @@ _POPULARITY_KEY = (r"^{ns}:popularity:curated:([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})
 
 
 def popularity_keys(entries: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """Stored popularity keys with the first and last date of their period."""
+    """Rows whose ``cache_key`` is a popularity key, with the first and last date and the market it names.
+
+    ``market`` is the market id without leading zeros, or ``global`` where the key says so or names market 0.
+    """
     pattern = _POPULARITY_KEY.format(ns=namespace)
     key = F.col("cache_key")
     first = F.try_to_date(F.regexp_extract(key, pattern, 1), "yyyy-MM-dd")
     last = F.try_to_date(F.regexp_extract(key, pattern, 3), "yyyy-MM-dd")
+    digits = F.regexp_replace(F.regexp_extract(key, pattern, 5), "^0+", "")
     return (entries.where(key.rlike(pattern))
-            .select("cache_key", "written_at", first.alias("first_day"), last.alias("last_day"))
+            .select("*", first.alias("first_day"), last.alias("last_day"),
+                    F.coalesce(F.nullif(digits, F.lit("")), F.lit("global")).alias("market"))
             .where(F.col("first_day").isNotNull() & F.col("last_day").isNotNull()))
 
 
-def stale_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Published rankings written before some plays of their period had arrived."""
-    t = Tables(spark, tables_dir)
-    keys = popularity_keys(t.cache_entries).where(F.col("first_day") <= F.col("last_day"))
-    days = keys.select("cache_key", "written_at", "last_day",
-                       F.explode(F.sequence("first_day", "last_day")).alias("play_date"))
-    plays = (filter_playback_events(t.play_log).where(F.col("playback_start").isNotNull())
-             .select(F.to_date("playback_start").alias("play_date"), "playback_start", "received_at"))
-    late = (days.join(plays, "play_date")
-            .where((F.col("playback_start") <= day_end("last_day")) & (F.col("received_at") > F.col("written_at"))))
-    return late.groupBy("cache_key", "written_at").agg(F.count(F.lit(1)).alias("late_events"))
+def _hour_number(ts: str):
+    """Whole hours since 1970, the same in every session time zone."""
+    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) * 24 + F.hour(ts)
+
 
+def stale_results(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Published rankings written before some plays of their period and market had arrived.
 
-def market_coverage(spark: SparkSession, tables_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    Plays are counted per day, market and hour of arrival before they meet the
+    keys.  A running sum gives each key the plays of all later hours; only
+    those that arrived in the very hour of writing are compared one by one.
+    """
+    t = Tables(spark, tables_dir, store_dir)
+    cell = ["play_date", "after_end", "market"]
+    # A play in the last fraction of a day's last second lies in a period only if the period goes on.
+    keys = (popularity_keys(t.cache_entries).where(F.col("first_day") <= F.col("last_day"))
+            .select("cache_key", "written_at", "market", "last_day", _hour_number("written_at").alias("hour"),
+                    F.explode(F.sequence("first_day", "last_day")).alias("play_date"))
+            .withColumn("after_end", F.explode(F.array(F.lit(False), F.lit(True))))
+            .where(~F.col("after_end") | (F.col("play_date") < F.col("last_day"))).drop("last_day"))
+    played_on = F.to_date("playback_start")
+    plays = market_slices(filter_playback_events(t.play_log).where(F.col("playback_start").isNotNull()).select(
+        played_on.alias("play_date"), (F.col("playback_start") > day_end(played_on)).alias("after_end"),
+        "dma_id", "received_at", _hour_number("received_at").alias("hour")))
+    hourly = plays.groupBy(*cell, "hour").agg(F.count(F.lit(1)).alias("n"))
+    later = Window.partitionBy(*cell).orderBy(F.desc("hour")).rangeBetween(Window.unboundedPreceding, -1)
+    whole_hours = (hourly.unionByName(keys, allowMissingColumns=True)
+                   .select("cache_key", "written_at", F.sum("n").over(later).alias("n"))
+                   .where(F.col("cache_key").isNotNull() & (F.col("n") > 0)))
+    same_hour = (keys.join(plays, [*cell, "hour"]).where(F.col("received_at") > F.col("written_at"))
+                 .select("cache_key", "written_at", F.lit(1).cast("long").alias("n")))
+    return whole_hours.unionByName(same_hour).groupBy("cache_key", "written_at").agg(F.sum("n").alias("late_events"))
+
+
+def market_coverage(spark: SparkSession, tables_dir: str, namespace: str = DEFAULT_NAMESPACE, store_dir: str | None = None) -> DataFrame:
     """Week-and-market slices with plays, and whether the store has their ranking."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, store_dir)
     plays = qualifying_plays(t.play_log, t.internal_traffic).where(in_week("playback_start"))
     weekly = market_slices(plays.withColumn("week_start", week_start("playback_start")))
     counts = weekly.groupBy("week_start", "market").agg(F.count(F.lit(1)).alias("plays"))
@@ -259,7 +295,8 @@ STALE_RESULTS_SQL = r"""
 WITH k AS (
   SELECT cache_key, written_at,
          try_strptime(regexp_extract(cache_key, '^recsvc:popularity:curated:([0-9]{4}-[0-9]{2}-[0-9]{2})(T[0-9]{2}:[0-9]{2}:[0-9]{2})?:([0-9]{4}-[0-9]{2}-[0-9]{2})(T[0-9]{2}:[0-9]{2}:[0-9]{2})?:([0-9]+|global)$', 1), '%Y-%m-%d') AS s,
-         try_strptime(regexp_extract(cache_key, '^recsvc:popularity:curated:([0-9]{4}-[0-9]{2}-[0-9]{2})(T[0-9]{2}:[0-9]{2}:[0-9]{2})?:([0-9]{4}-[0-9]{2}-[0-9]{2})(T[0-9]{2}:[0-9]{2}:[0-9]{2})?:([0-9]+|global)$', 3), '%Y-%m-%d') AS e
+         try_strptime(regexp_extract(cache_key, '^recsvc:popularity:curated:([0-9]{4}-[0-9]{2}-[0-9]{2})(T[0-9]{2}:[0-9]{2}:[0-9]{2})?:([0-9]{4}-[0-9]{2}-[0-9]{2})(T[0-9]{2}:[0-9]{2}:[0-9]{2})?:([0-9]+|global)$', 3), '%Y-%m-%d') AS e,
+         try_cast(regexp_extract(cache_key, '[0-9]+$') AS BIGINT) AS m
   FROM cache_entries
   WHERE regexp_matches(cache_key, '^recsvc:popularity:curated:([0-9]{4}-[0-9]{2}-[0-9]{2})(T[0-9]{2}:[0-9]{2}:[0-9]{2})?:([0-9]{4}-[0-9]{2}-[0-9]{2})(T[0-9]{2}:[0-9]{2}:[0-9]{2})?:([0-9]+|global)$')
 )
@@ -267,6 +304,7 @@ SELECT k.cache_key, k.written_at, count(*) AS late_events
 FROM k JOIN play_log l ON l.event_type_id = 1000
    AND l.playback_start BETWEEN k.s AND k.e + INTERVAL 23 HOUR + INTERVAL 59 MINUTE + INTERVAL 59 SECOND
    AND l.received_at > k.written_at
+   AND (k.cache_key LIKE '%:global' OR k.m = 0 OR l.dma_id = k.m)
 WHERE k.s IS NOT NULL AND k.e IS NOT NULL
 GROUP BY k.cache_key, k.written_at
 """

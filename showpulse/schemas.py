@@ -65,6 +65,27 @@ CACHE_COMMANDS = T.StructType([
     T.StructField("issued_at", T.TimestampNTZType()),
 ])
 
+CONTENT_TYPES = T.StructType([
+    T.StructField("content_id", T.LongType()),
+    T.StructField("content_type", T.StringType()),
+])
+
+DEVICE_PLATFORMS = T.StructType([
+    T.StructField("device_id", T.StringType()),
+    T.StructField("platform_id", T.LongType()),
+])
+
+CONTEXT_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("device_id", T.StringType()),
+    T.StructField("is_localized", T.BooleanType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("dma_id", T.IntegerType()),
+    T.StructField("client_platform_id", T.LongType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+])
+
 TABLES = {
     "play_log": PLAY_LOG,
     "show_content": SHOW_CONTENT,
@@ -73,6 +94,9 @@ TABLES = {
     "recommend_requests": RECOMMEND_REQUESTS,
     "cache_entries": CACHE_ENTRIES,
     "cache_commands": CACHE_COMMANDS,
+    "content_types": CONTENT_TYPES,
+    "device_platforms": DEVICE_PLATFORMS,
+    "context_requests": CONTEXT_REQUESTS,
 }
 
 # A served content item: the first three fields are required.

@@ -52,21 +52,23 @@ def create_store(spark: SparkSession, entries: DataFrame, store_dir: str | None
     return path
 
 
-def upsert(spark: SparkSession, store_dir: str, values: DataFrame) -> None:
+def upsert(spark: SparkSession, store_dir: str, values: DataFrame, renew_equal: bool = False) -> None:
     """Replace or add the given keys' values; other keys stay as they are.
 
     ``values`` has ``cache_key`` and ``payload`` and may carry ``written_at``
     (now, in UTC, by default).  Values that the store holds already stay as
-    they are, with their time; writing no others changes nothing.
+    they are, with their time; writing no others changes nothing.  With
+    ``renew_equal`` they too get the new time, as values computed afresh.
     """
     if "written_at" not in values.columns:
         values = values.withColumn("written_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
     new = values.select("cache_key", "payload", F.col("written_at").cast("timestamp_ntz")).withColumn(
         "slot", slot_of("cache_key"))
     current = spark.read.schema(STORE_SCHEMA).parquet(store_dir).where(F.col("cache_key").isNotNull())
-    held = current.alias("held")
-    new = new.alias("new").join(held, (F.col("new.cache_key") == F.col("held.cache_key"))
-                                & F.col("new.payload").eqNullSafe(F.col("held.payload")), "left_anti")
+    if not renew_equal:
+        same = ((F.col("new.cache_key") == F.col("held.cache_key"))
+                & F.col("new.payload").eqNullSafe(F.col("held.payload")))
+        new = new.alias("new").join(current.alias("held"), same, "left_anti")
     slots = new.select("slot").distinct()
     kept = current.join(slots, "slot", "left_semi").join(new.select("cache_key"), "cache_key", "left_anti")
     _write_slots(spark, kept.unionByName(new), store_dir, slots)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from showpulse import schemas
+from showpulse.sources.result_store import read_store
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -35,11 +36,22 @@ def scan_play_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the named input tables of one folder."""
+    """Lazy access to the named input tables of one folder.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    With ``store_dir``, ``cache_entries`` holds the current values of that
+    result store instead of those in the folder.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, store_dir: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.store_dir = store_dir
+
+    @property
+    def cache_entries(self) -> DataFrame:
+        if self.store_dir:
+            return read_store(self.spark, self.store_dir)
+        return read_table(self.spark, self.tables_dir, "cache_entries")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
