@@ -104,29 +104,26 @@ def period_audience(t: Tables, specs: DataFrame) -> DataFrame:
     return m.show_audience(inside, by=SPEC)
 
 
-def _plan_runs(t: Tables, staging: str | None = None):
-    """Checked runs with their ranking sizes, and the full ranking of every period.
+def _plan_runs(t: Tables):
+    """Checked runs with their ranking sizes, and the ranking of every period as deep as its runs ask for.
 
-    With ``staging`` the period rankings are written there once and read back,
-    so callers that write several results compute them only once.
+    The plays are aggregated once: the audience of all periods is written to
+    the working folder, and both the sizes and the rankings are read from there.
     """
     runs = checked_runs(t.job_runs)
     valid = runs.where(F.col("reason").isNull())
     # Per period, the most rows any of its runs can ask for.
     needed = valid.where(F.col("item_count") > 0).groupBy(*SPEC).agg(F.max("item_count").alias("k_needed"))
-    audience = period_audience(t, needed.select(*SPEC))
+    path = f"{fresh_dir(t.spark, 'period-audience')}/rows"
+    period_audience(t, needed.select(*SPEC)).write.parquet(path)
+    audience = t.spark.read.parquet(path)
     # No run needs more rows than the largest item count, so a top-k with that
     # bound lets every partition keep only that many rows per period before
-    # the final sort; each period's group count rides along with its rows.
+    # the final sort.
     k_max = needed.agg(F.max("k_needed")).first()[0] or 0
-    ranked = m.top_k(audience, m.show_order(), k_max, by=SPEC)
+    ranked = (m.top_k(audience, m.show_order(), k_max, by=SPEC).join(needed, SPEC)
+              .where(F.col("rank") <= F.col("k_needed")).drop("k_needed"))
     groups = audience.groupBy(*SPEC).agg(F.count(F.lit(1)).alias("groups"))
-    ranked = (ranked.join(needed, SPEC).where(F.col("rank") <= F.col("k_needed")).drop("k_needed")
-              .join(groups, SPEC))
-    if staging:
-        ranked.write.mode("overwrite").parquet(staging)
-        ranked = t.spark.read.parquet(staging)
-    groups = ranked.select(*SPEC, "groups").distinct()
     sized = runs.join(groups, SPEC, "left").withColumn(
         "rows_count",
         F.when(F.col("reason").isNull(),
@@ -142,8 +139,8 @@ def _chosen_runs(sized: DataFrame) -> DataFrame:
             .select("result_key", "run_id", "item_count", *SPEC))
 
 
-def _backfill(t: Tables, staging: str | None = None) -> tuple[DataFrame, DataFrame]:
-    sized, ranked = _plan_runs(t, staging)
+def _backfill(t: Tables) -> tuple[DataFrame, DataFrame]:
+    sized, ranked = _plan_runs(t)
     chosen = _chosen_runs(sized)
     rows = (chosen.join(ranked, SPEC)
             .where(F.col("rank") <= F.col("item_count"))
@@ -226,7 +223,7 @@ def run_job_queue(spark: SparkSession, tables_dir: str, store_dir: str | None =
     t = Tables(spark, tables_dir)
     store = open_store(spark, t, store_dir)
     staged = fresh_dir(spark, "job-queue")
-    sized, rows = _backfill(t, f"{staged}/rankings")
+    sized, rows = _backfill(t)
     sized.select("run_id", "reason", "rows_count", "result_key").write.mode("overwrite").parquet(f"{staged}/runs")
     encoded_rankings(rows).write.mode("overwrite").parquet(f"{staged}/payloads")
     new = spark.read.parquet(f"{staged}/payloads").withColumnRenamed("result_key", "cache_key")
