@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from showpulse.llm.components import components, stored
@@ -124,15 +125,16 @@ def sketch(shingles: np.ndarray) -> bytes:
 
 
 def describe_sets(width: int):
-    """Per text: the key, size and sketch of its set (null key and sketch when it is empty)."""
+    """Per text: its length and the key, size and sketch of its set (null key and sketch when it is empty)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column("text"), width, SPACE_WORDS))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("text_hash"), pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
                 pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([sketch(s) if len(s) else None for s in sets], pa.binary())],
-                ["doc_id", "text_hash", "set_key", "n_shingles", "sketch"])
+                pa.array([sketch(s) if len(s) else None for s in sets], pa.binary()),
+                pc.binary_length(batch.column("text")).cast(pa.int64())],
+                ["doc_id", "text_hash", "set_key", "n_shingles", "sketch", "n_bytes"])
     return run
 
 
@@ -251,17 +253,27 @@ def _exact_links(width: int):
     return run
 
 
+def with_blocks(members: DataFrame) -> DataFrame:
+    """Add to ``members(grp, n_bytes)`` the number of blocks of their group; members that are alone go.
+
+    This takes place before texts or sketches are attached, so they need not be
+    moved for it.
+    """
+    blocks = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_bytes") / BLOCK_BYTES)
+    sizes = members.groupBy("grp").agg(F.count(F.lit(1)).alias("size"), F.ceil(blocks).cast("int").alias("blocks"))
+    return members.join(sizes.where("size > 1").select("grp", "blocks"), "grp")
+
+
 def compare_in_blocks(rows: DataFrame, links, percent: int) -> DataFrame:
     """Compare all sets of each group, without listing pairs.
 
-    ``rows(grp, set_key, n_shingles, payload)`` are dealt into blocks of bounded
-    size by a hash of their key.  One task step holds two blocks of a group and
-    returns, as edges ``a, b``, a forest that joins the sets it found linked.
+    ``rows(grp, blocks, set_key, n_shingles, payload)`` are dealt into the
+    group's blocks by a hash of their key.  One task step holds two blocks of a
+    group and returns, as edges ``a, b``, a forest that joins the sets it found
+    linked.
     """
-    blocks = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum(F.octet_length("payload")) / BLOCK_BYTES)
-    sizes = rows.groupBy("grp").agg(F.count(F.lit(1)).alias("members"), F.ceil(blocks).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    dealt = (rows.join(sizes.where("members > 1"), "grp").withColumn("own", own)
+    dealt = (rows.withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("grp", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"),
                      "set_key", "n_shingles", "payload"))
@@ -295,9 +307,8 @@ def candidate_edges(texts: DataFrame, sets: DataFrame, width: int, percent: int)
     near = judged.where(F.col("apart") <= 2 * reach * 100 / percent + 1).select(
         F.col("set_key").alias("a"), F.col("head").alias("b"))
     staying = (tied.join(judged.where(F.col("apart") > reach).select("set_key", "head"), ["set_key", "head"])
-               .select(F.col("entry").alias("grp"), "set_key").distinct())
-    several = staying.groupBy("grp").count().where("count > 1").select("grp")
-    rest = staying.join(several, "grp").join(sets.withColumnRenamed("sketch", "payload"), "set_key")
+               .select(F.col("entry").alias("grp"), "set_key").distinct().withColumn("n_bytes", F.lit(SKETCH_BITS // 8)))
+    rest = with_blocks(staying).join(sets.withColumnRenamed("sketch", "payload"), "set_key")
     return near.unionAll(compare_in_blocks(rest, _sketch_links, percent))
 
 
@@ -325,16 +336,17 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                         F.xxhash64("text").alias("text_hash"))
     keyed = stored(texts.mapInArrow(describe_sets(width), "doc_id long, text_hash long, set_key long, n_shingles long, "
-                                    "sketch binary"), "sets")
+                                    "sketch binary, n_bytes long"), "sets")
     sets = keyed.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.min("doc_id").alias("doc_id"),
-        F.min(F.struct("doc_id", "text_hash")).alias("sample"))
+        F.max("n_bytes").alias("n_bytes"), F.min(F.struct("doc_id", "text_hash")).alias("sample"))
     sets = stored(sets, "distinct-sets")
     clusters = components(candidate_edges(texts, sets.select("set_key", "n_shingles", "sketch"), width, percent))
     members = stored(clusters.join(sets, clusters.node == sets.set_key)
-                     .select("sample", F.col("component").alias("grp"), "set_key", "n_shingles"), "clusters")
+                     .select("sample", F.col("component").alias("grp"), "set_key", "n_shingles", "n_bytes"), "clusters")
     payload = texts.select(F.struct("doc_id", "text_hash").alias("sample"), F.col("text").alias("payload"))
-    sampled = members.join(payload, "sample").dropDuplicates(["set_key"])
+    # Each set has one sample, so the rows lie where the join put them when repeated ones are dropped.
+    sampled = with_blocks(members).join(payload, "sample").dropDuplicates(["sample"])
     links = compare_in_blocks(sampled, _exact_links(width), percent)
     groups = components(links)
     found = groups.join(sets.select(F.col("set_key").alias("node"), "doc_id"), "node")
@@ -342,7 +354,7 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     labels = sets.select("set_key", F.col("doc_id").alias("alone")).join(
         groups.join(lowest, "component").select(F.col("node").alias("set_key"), "low"), "set_key", "left")
     labels = labels.select("set_key", F.coalesce("low", "alone").alias("component_id"))
-    return (keyed.drop("sketch").join(labels, "set_key", "left").select(
+    return (keyed.drop("sketch", "n_bytes").join(labels, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"))
 
 
