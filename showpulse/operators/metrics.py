@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 SHOW_KEY = ["show_title", "show_id"]
+GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def minutes(seconds: str = "duration_s") -> Column:
@@ -62,6 +63,17 @@ def show_audience(plays: DataFrame, by: list[str] | None = None) -> DataFrame:
     return plays.groupBy(*keys).agg(*audience())
 
 
+def cut_before_exchange(rows: DataFrame, k: int) -> None:
+    """Have Spark keep only k rows per slice in every partition for this k, too.
+
+    It does so up to a threshold (1,000 by default), which is raised for the
+    session if k is larger.
+    """
+    conf = rows.sparkSession.conf
+    if int(k) > int(conf.get(GROUP_LIMIT)):
+        conf.set(GROUP_LIMIT, str(int(k)))
+
+
 def top_k(ranked: DataFrame, order: list[Column], k: int, by: list[str] | None = None,
           rank_col: str = "rank") -> DataFrame:
     """Number rows by ``order`` within each ``by`` slice and keep the first k.
@@ -69,6 +81,7 @@ def top_k(ranked: DataFrame, order: list[Column], k: int, by: list[str] | None =
     A ``row_number`` filter lets Spark keep only k rows per slice in every
     partition before the final exchange, so hot slices do not shuffle whole.
     """
+    cut_before_exchange(ranked, k)
     window = Window.partitionBy(*(by or [])).orderBy(*order)
     numbered = ranked.withColumn(rank_col, F.row_number().over(window))
     return numbered.where(F.col(rank_col) <= F.lit(int(k)))

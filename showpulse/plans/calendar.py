@@ -302,9 +302,13 @@ def show_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per week and show: viewers, how many watch it again the next week, and their share.
 
     Each (show, device, week) is kept once, then matched to the same show and
-    device one week later: an equi-join, exact at any audience size.
+    device one week later: an equi-join, exact at any audience size.  While the
+    log does not reach beyond the next week, that week is incomplete, and
+    ``returning`` and ``retention`` are null.
     """
-    plays = weekly_show_plays(Tables(spark, tables_dir)).where(F.col("device_id").isNotNull())
+    t = Tables(spark, tables_dir)
+    plays = weekly_show_plays(t).where(F.col("device_id").isNotNull())
+    log_end = t.play_log.agg(F.max("playback_start")).scalar()
     seen = plays.select("week_start", *m.SHOW_KEY, "device_id").distinct()
     later = seen.select(F.date_sub("week_start", 7).alias("week_start"), *m.SHOW_KEY, "device_id",
                         F.lit(True).alias("returned"))
@@ -313,18 +317,23 @@ def show_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
         "a.week_start", "a.show_title", "a.show_id", F.coalesce("b.returned", F.lit(False)).alias("returned"))
     return (matched.groupBy("week_start", *m.SHOW_KEY)
             .agg(F.count(F.lit(1)).alias("viewers"), F.count(F.when(F.col("returned"), True)).alias("returning"))
+            .withColumn("returning", F.when(F.date_add("week_start", 14) <= log_end, F.col("returning")))
             .withColumn("retention", F.col("returning") / F.col("viewers")))
 
 
 SHOW_RETENTION_SQL = f"""
 WITH {_WEEKLY},
 seen AS (SELECT DISTINCT week_start, show_title, show_id, device_id FROM weekly WHERE device_id IS NOT NULL)
-SELECT a.week_start, a.show_title, a.show_id, count(*) AS viewers,
-       count(b.device_id) AS returning, count(b.device_id) / count(*) AS retention
-FROM seen a LEFT JOIN seen b
-  ON b.week_start = a.week_start + INTERVAL 7 DAY AND b.device_id = a.device_id
- AND b.show_id IS NOT DISTINCT FROM a.show_id AND b.show_title IS NOT DISTINCT FROM a.show_title
-GROUP BY ALL
+SELECT week_start, show_title, show_id, viewers, came_back AS "returning", came_back / viewers AS retention
+FROM (
+  SELECT week_start, show_title, show_id, viewers,
+         CASE WHEN week_start + INTERVAL 14 DAY <= (SELECT max(playback_start) FROM play_log) THEN returned END AS came_back
+  FROM (
+    SELECT a.week_start, a.show_title, a.show_id, count(*) AS viewers, count(b.device_id) AS returned
+    FROM seen a LEFT JOIN seen b
+      ON b.week_start = a.week_start + INTERVAL 7 DAY AND b.device_id = a.device_id
+     AND b.show_id IS NOT DISTINCT FROM a.show_id AND b.show_title IS NOT DISTINCT FROM a.show_title
+    GROUP BY ALL))
 """
 
 MARKET_SHARE_SQL = """

@@ -16,15 +16,22 @@ from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
 from showpulse.operators.running import rank_in_groups
 from showpulse.plans.popularity import market_slices
+from showpulse.session import fresh_dir
 from showpulse.sources.tables import Tables
 
+# Copies of the chart rows that many devices ask for, and the rank down to which that is so.
+CHART_COPIES = 16
+COPIED_RANKS = 100
 
 def home_markets(plays: DataFrame) -> DataFrame:
-    """Each device's most frequent known market (ties to the smaller id), else ``global``."""
+    """Each device's most frequent known market (ties to the smaller id), else ``global``.
+
+    ``plays`` counts the plays of each row.
+    """
     known = F.col("dma_id").isNotNull() & (F.col("dma_id") != 0)
     counts = (plays.where(F.col("device_id").isNotNull())
               .groupBy("device_id", F.when(known, F.col("dma_id")).alias("dma_id"))
-              .agg(F.count(F.lit(1)).alias("n")))
+              .agg(F.sum("plays").alias("n")))
     best = counts.groupBy("device_id").agg(
         F.max_by(F.col("dma_id"), F.when(F.col("dma_id").isNotNull(),
                                          F.struct(F.col("n"), -F.col("dma_id")))).alias("dma_id"))
@@ -33,6 +40,9 @@ def home_markets(plays: DataFrame) -> DataFrame:
 
 def recommend_for_devices(joined: DataFrame, k: int = 10) -> DataFrame:
     """Top k unwatched shows of each device's home market, topped up from the global chart."""
+    path = f"{fresh_dir(joined.sparkSession, 'device-shows')}/rows"
+    joined.groupBy("device_id", "dma_id", *m.SHOW_KEY).agg(F.count(F.lit(1)).alias("plays")).write.parquet(path)
+    joined = joined.sparkSession.read.parquet(path)
     audience = market_slices(joined).groupBy("market", *m.SHOW_KEY).agg(m.viewers().alias("viewers"))
     charts = rank_in_groups(audience, ["market"], m.show_sort_key(["market"]))
     charts = charts.select("market", F.col("rank").alias("chart_rank"), *m.SHOW_KEY, "viewers")
@@ -45,7 +55,11 @@ def recommend_for_devices(joined: DataFrame, k: int = 10) -> DataFrame:
                       F.struct(F.lit("global").alias("market"), F.lit(1).alias("priority")))
     wanted = (devices.select("device_id", F.explode(F.array_distinct(sources)).alias("src"), depth.alias("depth"))
               .select("device_id", "src.market", "src.priority", F.explode("depth").alias("chart_rank")))
-    candidates = wanted.join(charts, ["market", "chart_rank"])
+    # Every device asks for the first ranks of a chart, so these rows are repeated and devices dealt among them.
+    parts = F.when(F.col("chart_rank") <= COPIED_RANKS, CHART_COPIES).otherwise(1)
+    wanted = wanted.withColumn("part", F.pmod(F.hash("device_id"), parts))
+    copies = charts.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    candidates = wanted.join(copies, ["market", "chart_rank", "part"]).drop("part")
     c, s = candidates.alias("c"), watched.alias("s")
     seen_cond = [F.col("c.device_id") == F.col("s.device_id")] + [
         F.col(f"c.{x}").eqNullSafe(F.col(f"s.{x}")) for x in m.SHOW_KEY]

@@ -15,6 +15,7 @@ from showpulse.functions.payloads import (is_ranking_row, is_valid_item, json_fi
                                           ranking_row_item)
 from showpulse.functions.periods import DEFAULT_NAMESPACE, day_end, in_week, week_start
 from showpulse.operators.plays import qualifying_plays, filter_playback_events
+from showpulse.operators.metrics import cut_before_exchange
 from showpulse.operators.running import global_row_number, running_totals
 from showpulse.plans.popularity import market_slices
 from showpulse.plans.jobs import open_store
@@ -67,6 +68,7 @@ def list_results(spark: SparkSession, tables_dir: str,
     keys = entries.where(matches_glob(F.col("cache_key"), pattern)).select("cache_key")
     if limit is not None:
         # A bounded listing keeps only the first ``limit`` keys of every partition.
+        cut_before_exchange(keys, limit)
         numbered = keys.select(F.row_number().over(Window.orderBy("cache_key")).alias("pos"), "cache_key")
         numbered = numbered.where(F.col("pos") <= limit)
     else:
@@ -185,6 +187,7 @@ def run_cache_commands(spark: SparkSession, tables_dir: str, store_dir: str | No
     by_cmd = Window.partitionBy("cmd_id").orderBy("cache_key")
     # Limited listings keep at most MAX_LISTED_KEYS rows per command in every
     # partition before the exchange; only unlimited ones need all their keys.
+    cut_before_exchange(listing, MAX_LISTED_KEYS)
     limited = (listing.where(F.col("max_keys").isNotNull())
                .select("cmd_id", "max_keys", "cache_key", F.row_number().over(by_cmd).alias("pos"))
                .where(F.col("pos") <= MAX_LISTED_KEYS).where(F.col("pos") <= F.col("max_keys")))

@@ -2,61 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from showpulse import schemas
-from showpulse.plans.log_quality import DEDUPE_PLAY_LOG_SQL
+from showpulse.plans.log_quality import DEDUPE_PLAY_LOG_SQL, first_deliveries
 from showpulse.session import parquet_exists
-from showpulse.streaming.common import job_dirs, log_stream
-
-# Order that picks the first delivered copy: arrival time, then the other
-# columns in table order, NULLs first.
-FIRST_COPY_ORDER = ["received_at"] + [c for c in schemas.PLAY_LOG_COLUMNS if c not in ("event_id", "received_at")]
-
-
-def first_copy_function(order: list[str] = FIRST_COPY_ORDER, columns: list[str] = schemas.PLAY_LOG_COLUMNS):
-    """The per-event state function: emit the earliest copy the first time an event is seen.
-
-    It is built as a closure over plain lists so that it travels to the
-    executors by value, needing nothing but pandas there.
-    """
-    order, columns = list(order), list(columns)
-
-    def first_copy(key, copies: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        parts = list(copies)
-        state.update((True,))
-        if len(parts) == 1 and len(parts[0]) == 1:
-            yield parts[0]
-            return
-        rows = pd.concat(parts, ignore_index=True)
-        yield rows.sort_values(order, na_position="first", kind="mergesort").head(1)[columns]
-
-    return first_copy
+from showpulse.streaming.common import job_dirs, log_stream, play_log_stream, run_until_caught_up
 
 
 def stream_dedupe_plays(spark: SparkSession, tables_dir: str, source: str | None = None,
                         state_dir: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
     """Append the first delivered copy of every event to an output table.
 
-    Plays are grouped by event id in each micro-batch; the state store keeps
-    one flag per event already emitted, so a copy arriving in any later batch
-    costs a key lookup, not a pass over what was written before.  Within a
-    batch the earliest copy wins.  The file sink and the state store share the
-    stream checkpoint, so a restart neither re-emits nor loses events.
+    Each micro-batch is reduced to the earliest copy of every event and added to
+    a folder of first copies.  A second stream reads that folder and passes on
+    the events it has not seen, by Spark's own streaming deduplication, before
+    the next micro-batch begins.  So a later copy costs a lookup in the state
+    store, not a pass over what was written before.
+
+    A micro-batch that is repeated after a failure adds the same copies again,
+    and the second stream drops them.
     """
     root = job_dirs(spark, "dedupe-plays", state_dir)
-    out_dir = f"{root}/events"
-    firsts = log_stream(spark, tables_dir, source, files_per_batch).groupBy("event_id").applyInPandasWithState(
-        first_copy_function(), outputStructType=schemas.PLAY_LOG, stateStructType="emitted boolean",
-        outputMode="append", timeoutConf="NoTimeout")
-    query = (firsts.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start(out_dir))
-    query.awaitTermination()
+    firsts_dir, out_dir = f"{root}/first-copies", f"{root}/events"
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        first_deliveries(batch).write.mode("append").parquet(firsts_dir)
+        unseen = play_log_stream(batch.sparkSession, firsts_dir).dropDuplicates(["event_id"])
+        (unseen.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint-events")
+         .trigger(availableNow=True).start(out_dir).awaitTermination())
+
+    run_until_caught_up(log_stream(spark, tables_dir, source, files_per_batch), f"{root}/checkpoint", pass_on)
     if not parquet_exists(spark, out_dir):
         return spark.createDataFrame([], schemas.PLAY_LOG)
     return spark.read.schema(schemas.PLAY_LOG).parquet(out_dir)

@@ -37,3 +37,8 @@ def test_no_python_udfs_and_no_cartesian_products(spark, job):
     plan = _plan(job(spark, data_dir("sf0.01")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, node
+
+
+def test_long_rankings_are_cut_before_the_exchange(spark):
+    plan = _plan(popularity.market_rankings(spark, data_dir("sf0.01"), k=5000))
+    assert "WindowGroupLimit" in plan
