@@ -31,10 +31,14 @@ KINDS = [
      f"length({_DIGITS}) BETWEEN 13 AND 19 AND luhn_check({_DIGITS})"),
     ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", f"length({_DIGITS}) BETWEEN 9 AND 15"),
 ]
-# A name, a colon or equals sign, and a value with a digit in it.
-INTRODUCED = (r"(?<![A-Za-z])[A-Za-z]{2,24}+\x20?[:=]\x20?[\x22']?"
-              r"(?=[A-Za-z@._%+-]{0,40}[0-9])[A-Za-z0-9@._%+-]{5,63}[A-Za-z0-9]")
-INTRODUCTION = r"^[A-Za-z]+\x20?[:=]\x20?[\x22']?"
+# A name, a colon or equals sign, and a value with a digit or @ near its start.  The value goes on over spaces and
+# brackets while groups with digits follow that do not introduce a value themselves.
+_VALUE = r"A-Za-z0-9@._%+/~#&-"
+_LEAD = r"\x20?[:=]\x20?[\x22'(<\[]?"
+INTRODUCED = (rf"(?<![A-Za-z])[A-Za-z]{{2,24}}+{_LEAD}(?=[A-Za-z._%+-][A-Za-z._%+/~#&-]*+[0-9@]|[0-9@]|[A-Z]{{1,4}}\x20[0-9])"
+              rf"[{_VALUE}]++(?:[\x20()\[\]]{{1,3}}+(?:[A-Z]{{1,4}}\x20)?(?=[A-Za-z+.-]*+[0-9])[{_VALUE}]++(?!\x20?[:=]))*+")
+INTRODUCTION = rf"^[A-Za-z]+{_LEAD}"
+LEAST_VALUE = 6
 ROUNDS = 3
 LEAST_SEEDS = 3
 RELIABLE = 0.6
@@ -71,9 +75,11 @@ def introduced_values(docs: DataFrame) -> DataFrame:
     lead = F.regexp_extract("s.m", INTRODUCTION, 0)
     rows = found.select("row_key", F.lower(F.regexp_extract("s.m", "^[A-Za-z]+", 0)).alias("pattern"),
                         F.expr("s.m").alias("m"), F.length(lead).alias("lead"), "s.start", "s.end")
-    rows = rows.select("row_key", "pattern", F.expr("substring(m, lead + 1)").alias("value"),
-                       (F.col("start") + F.col("lead")).alias("start"), "end")
-    forms = [f"(value RLIKE '^(?:{p.replace(chr(92), chr(92) * 2)})$' AND exists(array(value), m -> {v}))"
+    # A full stop or the like after the value is not part of it.
+    rows = rows.select("row_key", "pattern", F.expr("trim(TRAILING '._%+/~#&-' FROM substring(m, lead + 1))").alias("value"),
+                       (F.col("start") + F.col("lead")).alias("start"))
+    rows = rows.withColumn("end", F.col("start") + F.length("value")).where(F.length("value") >= LEAST_VALUE)
+    forms = [f"exists(array(regexp_extract(value, '^(?:{p.replace(chr(92), chr(92) * 2)})', 0)), m -> m != '' AND {v})"
              for _, p, _, v in KINDS]
     return rows.withColumn("seed", F.expr(" OR ".join(forms)))
 
