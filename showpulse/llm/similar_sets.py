@@ -138,24 +138,8 @@ def describe_sets(width: int):
     return run
 
 
-def _heads(entry: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For rows sorted by entry: whether a row begins its entry, and the key that begins it."""
-    begins = np.append(True, entry[1:] != entry[:-1])
-    return begins, key[np.maximum.accumulate(np.where(begins, np.arange(len(key)), 0))]
-
-
-def _entry_rows(entry: np.ndarray, key: np.ndarray, head: np.ndarray, open_rows: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(entry), pa.array(key), pa.array(head, mask=open_rows)],
-                                      ["entry", "set_key", "head"])
-
-
 def index_sets(width: int, percent: int):
-    """Index a batch of texts.
-
-    The first set of the batch at an entry goes on with a null ``head``; the
-    others of the batch are tied to it here, so a large group of copies sends
-    little more than one row per batch to an entry.
-    """
+    """Index a batch of texts: ``entry, set_key`` for each distinct set of the batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known: dict[int, np.ndarray] = {}
@@ -163,32 +147,27 @@ def index_sets(width: int, percent: int):
                 if len(s):
                     known.setdefault(set_key(s), s)
             keys, sets = np.array(list(known), np.int64), list(known.values())
-            parts = [(e, keys[at + o]) for at in range(0, len(sets), 256)
-                     for e, o in [index_entries(sets[at:at + 256], percent)]]
-            if parts:
-                entry = np.concatenate([p[0] for p in parts]).view(np.int64)
-                key = np.concatenate([p[1] for p in parts])
-                order = np.argsort(entry, kind="stable")
-                begins, head = _heads(entry[order], key[order])
-                yield _entry_rows(entry[order], key[order], head, begins)
+            for at in range(0, len(sets), 256):
+                entry, owner = index_entries(sets[at:at + 256], percent)
+                yield pa.RecordBatch.from_arrays([pa.array(entry.view(np.int64)), pa.array(keys[at + owner])],
+                                                 ["entry", "set_key"])
     return run
 
 
 def tie_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by entry, tie every open set to the first one of its entry; ties made before pass through."""
+    """From rows sorted by entry, tie every set to the first one (``head``) of its entry, across all batches."""
     last = None
     for batch in batches:
-        is_open = batch.column("head").is_null().to_numpy(zero_copy_only=False)
+        if not batch.num_rows:
+            continue
         entry, key = batch.column("entry").to_numpy(), batch.column("set_key").to_numpy()
-        head = batch.column("head").fill_null(0).to_numpy().copy()
-        if is_open.any():
-            first = _heads(entry[is_open], key[is_open])[1]
-            if last and last[0] == entry[is_open][0]:
-                first = np.where(entry[is_open] == last[0], last[1], first)
-            head[is_open] = first
-            last = entry[is_open][-1], first[-1]
+        begins = np.append(True, entry[1:] != entry[:-1])
+        head = key[np.maximum.accumulate(np.where(begins, np.arange(len(key)), 0))]
+        if last and last[0] == entry[0]:
+            head = np.where(entry == last[0], last[1], head)
+        last = entry[-1], head[-1]
         tied = head != key
-        yield _entry_rows(entry[tied], key[tied], head[tied], np.zeros(int(tied.sum()), bool))
+        yield pa.RecordBatch.from_arrays([pa.array(x[tied]) for x in (entry, key, head)], ["entry", "set_key", "head"])
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -297,7 +276,7 @@ def candidate_edges(texts: DataFrame, sets: DataFrame, width: int, percent: int)
     differences that a link of a set allows, two linked sets are either both
     near the first one, or both stay.
     """
-    tied = stored(texts.mapInArrow(index_sets(width, percent), "entry long, set_key long, head long")
+    tied = stored(texts.mapInArrow(index_sets(width, percent), "entry long, set_key long")
                   .repartition("entry").sortWithinPartitions("entry")
                   .mapInArrow(tie_entries, "entry long, set_key long, head long"), "entries")
     first = sets.select(F.col("set_key").alias("head"), F.col("sketch").alias("head_sketch"))
