@@ -122,12 +122,12 @@ def nearest_neighbours(vectors: DataFrame, is_query, wanted: int = NEIGHBOURS) -
 
     ``vectors`` has ``vec_id, embedding``.  Returns ``query_id, rank, vec_id,
     score``, ties by smaller id, fewer than ``wanted`` rows if there are no more
-    vectors.  Vectors that are null, zero, of another length than the longest,
-    or hold null or non-finite components take no part.
+    vectors.  Vectors that are null, zero, of another length than most, or hold
+    null or non-finite components take no part.
     """
     usable = usable_vectors(vectors)
-    width, longest, count = usable.agg(F.max(F.size("v")), F.max("norm2"), F.count(F.lit(1))).first()
-    width, longest = width or 1, longest or 0.0
+    lengths = usable.groupBy(F.size("v").alias("width")).agg(F.max("norm2").alias("longest"), F.count(F.lit(1)).alias("rows"))
+    width, longest, count = lengths.orderBy(F.desc("rows"), F.desc("width")).first() or (1, 0.0, 0)
     turn = np.random.default_rng(3).normal(size=(width + 1, PROJECTIONS))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

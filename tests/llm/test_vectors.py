@@ -32,3 +32,10 @@ def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [0.5, 0.5], "")], SCHEMA)
     assert [tuple(r)[:3] for r in nearest_neighbours(few, F.lit(True)).orderBy("query_id").collect()] == [(0, 1, 1), (1, 1, 0)]
     assert nearest_neighbours(few.limit(0), F.lit(True)).count() == 0
+
+
+def test_one_overlong_vector_removes_no_other(spark):
+    rows = [(i, [float(i + 1), 1.0]) for i in range(30)] + [(99, [1.0, 2.0, 900.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, F.col("vec_id") == 0, 3).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == [29, 28, 27]
