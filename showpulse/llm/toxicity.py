@@ -1,10 +1,11 @@
 """Score the toxicity of documents by how well two dictionaries compress their text.
 
-Text is cut into windows of words, each word written as a code of eight bytes,
-so that a word a dictionary knows saves the same whatever its length.  One
-Zstandard dictionary holds the words of ordinary documents, the other one also
-those that set toxic documents apart.  A window that the second compresses
-better holds such words.  A document's largest gain is turned into a
+Text is compressed in windows of words, each word written as a code of eight
+bytes, so that a word a dictionary knows saves the same whatever its length.
+One Zstandard dictionary holds the words of ordinary documents, the other one
+also those that set toxic documents apart.  A window that the second compresses
+better holds such words.  A window begins at each of these words, so any that
+stand close together share one.  A document's largest gain is turned into a
 probability by a monotone curve, fitted on documents that no dictionary saw.
 """
 
@@ -71,10 +72,11 @@ def _largest_gain(ordinary: bytes, toxic: bytes):
             return zstandard.ZstdCompressor(dict_data=held, compression_params=settings).compress
 
         plain, marked = compressor(ordinary), compressor(toxic)
+        telling = np.setdiff1d(np.frombuffer(toxic, np.uint64), np.frombuffer(ordinary, np.uint64))
         for batch in batches:
             gains = []
             for codes in _codes(batch.column("text")):
-                windows = (codes[i:i + WINDOW].tobytes() for i in range(0, len(codes), WINDOW))
+                windows = (codes[i:i + WINDOW].tobytes() for i in np.flatnonzero(np.isin(codes, telling)).tolist())
                 gains.append(max((len(plain(w)) - len(marked(w)) for w in windows), default=0))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(gains, pa.float64())], ["doc_id", "score"])
     return run
