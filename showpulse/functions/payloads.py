@@ -33,11 +33,13 @@ def encode_ranking(rank, fields=RANKING_FIELDS) -> Column:
 def payload_elements(payload) -> Column:
     """Array of the stored value's elements, NULL unless it is a JSON array.
 
-    The parser ignores what follows the first value, so the text is parsed as
-    the only element of an outer array, where anything more is an error.
+    The parser ignores what follows the first value, so the text is parsed
+    twice: as the only element of an outer array and as the only field of an
+    outer object.  Whatever follows the value breaks at least one of them.
     """
     outer = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _col(payload), F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(outer) == 1, F.try_variant_get(outer[0], "$", "array<variant>"))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), _col(payload), F.lit("}")))
+    return F.when((F.size(outer) == 1) & field.isNotNull(), F.try_variant_get(outer[0], "$", "array<variant>"))
 
 
 def json_field(element: Column, name: str) -> Column:

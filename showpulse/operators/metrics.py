@@ -14,7 +14,7 @@ GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 def minutes(seconds: str = "duration_s") -> Column:
     """Aggregate: seconds summed exactly, in minutes rounded half up to one decimal."""
-    total = F.sum(seconds).cast("decimal(38,0)")
+    total = F.sum(F.col(seconds).cast("decimal(28,0)"))
     return F.round(total / F.lit(60), 1).cast("double")
 
 
@@ -43,7 +43,8 @@ def per_session(plays: DataFrame, keys: list[str]) -> DataFrame:
     (distinct devices, distinct sessions, summed seconds), so stored
     per-session rows can stand in for the raw events they came from.
     """
-    return plays.groupBy(*keys, "device_id", "session_id").agg(F.sum("duration_s").alias("duration_s"))
+    return plays.groupBy(*keys, "device_id", "session_id").agg(
+        F.sum(F.col("duration_s").cast("decimal(20,0)")).cast("decimal(28,0)").alias("duration_s"))
 
 
 def show_sort_key(by: list[str] | None = None) -> Column:

@@ -210,8 +210,8 @@ def run_cache_commands(spark: SparkSession, tables_dir: str, store_dir: str | No
     return answers
 
 
-_POPULARITY_KEY = (r"^{ns}:popularity:curated:([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?:"
-                   r"([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?:([0-9]+|global)$")
+_POPULARITY_KEY = (r"\A{ns}:popularity:curated:([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?:"
+                   r"([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?:([0-9]+|global)\z")
 
 
 def popularity_keys(entries: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:

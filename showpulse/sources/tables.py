@@ -49,6 +49,8 @@ class Tables:
 
     @property
     def cache_entries(self) -> DataFrame:
+        # Stored objects may repeat a key; the last one counts.
+        self.spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         if self.store_dir:
             return read_store(self.spark, self.store_dir)
         return read_table(self.spark, self.tables_dir, "cache_entries")

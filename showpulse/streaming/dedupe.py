@@ -9,11 +9,18 @@ from showpulse.plans.log_quality import DEDUPE_PLAY_LOG_SQL, first_deliveries
 from showpulse.session import parquet_exists
 from showpulse.streaming.common import job_dirs, log_stream, play_log_stream, run_until_caught_up
 
+# Seen event ids are kept for ever, so they lie on disk and not in executor memory.
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_dedupe_plays(spark: SparkSession, tables_dir: str, source: str | None = None,
-                        state_dir: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+                        state_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Append the first delivered copy of every event to an output table.
 
+    Files that have arrived by now make one micro-batch, so their order does not
+    matter: of all copies in them, the first delivered one is passed on.  With
+    ``files_per_batch`` they are taken in steps, oldest files first.
+
     Each micro-batch is reduced to the earliest copy of every event and added to
     a folder of first copies.  A second stream reads that folder and passes on
     the events it has not seen, by Spark's own streaming deduplication, before
@@ -28,7 +35,9 @@ def stream_dedupe_plays(spark: SparkSession, tables_dir: str, source: str | None
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         first_deliveries(batch).write.mode("append").parquet(firsts_dir)
-        unseen = play_log_stream(batch.sparkSession, firsts_dir).dropDuplicates(["event_id"])
+        session = batch.sparkSession  # the stream's own copy of the caller's session
+        session.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
+        unseen = play_log_stream(session, firsts_dir).dropDuplicates(["event_id"])
         (unseen.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint-events")
          .trigger(availableNow=True).start(out_dir).awaitTermination())
 

@@ -23,7 +23,7 @@ PARTIALS_SCHEMA = T.StructType([
     T.StructField("show_id", T.LongType()),
     T.StructField("device_id", T.StringType()),
     T.StructField("session_id", T.StringType()),
-    T.StructField("duration_s", T.LongType()),
+    T.StructField("duration_s", T.DecimalType(28, 0)),
     T.StructField("week_start", T.DateType()),
     T.StructField("batch_id", T.LongType()),
 ])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from showpulse.functions import glob, periods
+from showpulse.functions.payloads import payload_elements
 from showpulse.operators.running import global_row_number, running_totals
 
 
@@ -137,3 +138,13 @@ def test_rank_in_groups_matches_window_ranks(spark):
     w = Window.partitionBy("g").orderBy(F.desc("v"), F.asc_nulls_last("t"), "id")
     want = {r.id: r.rk for r in df.select("id", F.row_number().over(w).alias("rk")).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("text,elements", [
+    ("[1]]", None), ("[1]] junk", None), ("[1]}", None), ("[1],[2]", None), ('[1],"x":[2]', None), (" [1, 2]\n", 2), ("[]", 0),
+    ('[{"a": 1, "a": 2}]', 1), ("null", None), ("", None), (None, None),
+])
+def test_only_whole_json_arrays_have_elements(spark, text, elements):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    row = spark.createDataFrame([(text,)], "payload string").select(payload_elements("payload").alias("e"))
+    assert row.select(F.when(F.col("e").isNotNull(), F.size("e"))).first()[0] == elements

@@ -9,9 +9,9 @@ from tests.conftest import assert_same_rows, data_dir
 from showpulse import schemas
 from showpulse.functions import payloads, periods
 from showpulse.operators.running import global_row_number
-from showpulse.plans import calendar
+from showpulse.plans import calendar, log_quality
 from showpulse.sources import log_files, result_store
-from showpulse.streaming import ingest, refresh
+from showpulse.streaming import dedupe, ingest, refresh
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +26,12 @@ def folder_tables(spark, tmp_path_factory):
     return str(target)
 
 
+def test_deduplication_does_not_depend_on_the_order_of_files(spark, folder_tables, tmp_path):
+    expected = log_quality.dedupe_play_log(spark, folder_tables).collect()
+    for _ in range(2):  # the second run finds nothing new
+        assert_same_rows(dedupe.stream_dedupe_plays(spark, folder_tables, state_dir=str(tmp_path)).collect(), expected)
+
+
 def test_streams_read_a_log_of_several_files(spark, folder_tables):
     log = spark.read.parquet(f"{folder_tables}/play_log.parquet")
     assert ingest.stream_ingest_play_log(spark, folder_tables).count() == log.count()

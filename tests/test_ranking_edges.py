@@ -87,3 +87,12 @@ def test_minutes_round_half_up_from_exact_seconds(spark):
     got = plays.groupBy("device_id").agg(m.minutes().alias("mins")).orderBy("device_id").collect()
     # 3 s = 0.05 min -> 0.1; 9 s = 0.15 -> 0.2; -3 s = -0.05 -> -0.1 (half away from zero).
     assert [r.mins for r in got] == [0.1, 0.2, -0.1, 50000000.0]
+
+
+def test_huge_durations_add_up(spark):
+    plays = spark.createDataFrame([("a", "d", "s", 2**62)] * 2 + [("b", "d", "s", -1)], "show string, device_id string, session_id string, duration_s long")
+    expected = {"a": pytest.approx(2**63 / 60), "b": 0.0}
+    direct = plays.groupBy("show").agg(m.minutes().alias("minutes"))
+    stored = m.per_session(plays, ["show"]).groupBy("show").agg(m.minutes().alias("minutes"))
+    for rows in (direct, stored):
+        assert {r.show: r.minutes for r in rows.collect()} == expected
