@@ -240,7 +240,7 @@ _KEY = ("'recsvc:popularity:curated:' || split_part({s}, ' ', 1) || ':' || split
         "|| coalesce(CAST(nullif({m}, 0) AS VARCHAR), 'global')")
 _BOUND = ("CASE WHEN regexp_full_match({b}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
           "THEN try_cast(replace({b}, 'T', ' ') AS TIMESTAMP) END")
-_CHECKED = f"""
+CHECKED_RUNS_SQL = f"""
 checked AS (
   SELECT *, {_BOUND.format(b="start_date")} AS start_ts, {_BOUND.format(b="end_date")} AS end_ts,
          {_KEY.format(s="start_date", e="end_date", m="dma_id")} AS result_key,
@@ -255,7 +255,7 @@ reasoned AS (
 
 RESULT_KEYS_SQL = f"SELECT run_id, {_KEY.format(s='start_date', e='end_date', m='dma_id')} AS result_key FROM job_runs"
 
-VALIDATE_JOB_RUNS_SQL = f"WITH {_CHECKED} SELECT run_id, reason IS NULL AS valid, reason FROM reasoned"
+VALIDATE_JOB_RUNS_SQL = f"WITH {CHECKED_RUNS_SQL} SELECT run_id, reason IS NULL AS valid, reason FROM reasoned"
 
 KEY_COLLISIONS_SQL = f"""
 WITH k AS (SELECT *, {_KEY.format(s="start_date", e="end_date", m="dma_id")} AS result_key FROM job_runs)
@@ -272,7 +272,7 @@ SELECT k.run_id, 'success' AS status, k.start_date, k.end_date, k.dma_id, k.item
 FROM k LEFT JOIN cache_entries c ON c.cache_key = k.result_key
 """
 
-_RANKED_RUNS = f"""WITH {_CHECKED},
+_RANKED_RUNS = f"""WITH {CHECKED_RUNS_SQL},
 valid AS (SELECT * FROM reasoned WHERE reason IS NULL),
 specs AS (SELECT DISTINCT start_ts, end_ts, market FROM valid WHERE item_count > 0),
 joined AS (
