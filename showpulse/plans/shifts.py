@@ -40,8 +40,7 @@ def best_cuts(x: np.ndarray, shortest: int = SHORTEST, price: float = CUT_PRICE)
     """First days of the new stretches in each row of ``x``.
 
     Of cuts that cost the same, fewer ones win, then the earlier first
-    differing one.  A later day that cannot pay for a cut even without the
-    price of its own stretch is not tried.
+    differing one.
     """
     shows, days = x.shape
     total = np.concatenate([np.zeros((shows, 1)), np.cumsum(x, axis=1)], axis=1)

@@ -1,5 +1,6 @@
 """Streaming jobs over arriving files: late plays, replays and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from showpulse import schemas
 from showpulse.plans import calendar, log_quality
-from showpulse.streaming import dedupe, ingest, refresh, trending
+from showpulse.streaming import dedupe, ingest, refresh, trending, visits
 from tests.conftest import assert_same_rows, data_dir, duck_rows
 
 
@@ -89,3 +90,18 @@ def test_trending_hours_are_exact_after_late_rows(spark):
     _feed(chunks, source, len(chunks))
     out = trending.live_trending_shows(spark, tables, source=source, state_dir=state)
     assert_same_rows(out.collect(), duck_rows(trending.LIVE_TRENDING_SHOWS_SQL, tables))
+
+
+def test_visits_after_late_rows_and_restart_equal_batch(spark):
+    tables = data_dir("sf0.001")
+    _, chunks = _arrivals(spark, tables, parts=3)
+    source = tempfile.mkdtemp(prefix="incoming-")
+    state = tempfile.mkdtemp(prefix="visits-state-")
+    _feed(chunks, source, 1)
+    visits.stream_session_ends(spark, tables, source=source, state_dir=state)
+    _feed(chunks, source, len(chunks))
+    final = visits.stream_session_ends(spark, tables, source=source, state_dir=state)
+    expected = duck_rows(visits.STREAM_SESSION_ENDS_SQL, tables)
+    assert_same_rows(final.collect(), expected)
+    ended = visits.reported_visits(spark, state, ended_by="2024-02-01 00:00:00").collect()
+    assert_same_rows(ended, [r for r in expected if r[2] <= dt.datetime(2024, 1, 31, 23, 30)])
