@@ -10,36 +10,64 @@ from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
 from showpulse.plans.calendar import WEEKLY_RANKINGS_SQL
 from showpulse.plans.jobs import open_store
-from showpulse.plans.popularity import market_slices, rank_shows
-from showpulse.session import parquet_exists
+from showpulse.plans.popularity import RANKING_COLUMNS, market_slices
+from showpulse.session import fresh_dir, parquet_exists
 from showpulse.sources import result_store
 from showpulse.sources.tables import Tables
 from showpulse.streaming.common import (distinct_values, job_dirs, overwrite_partitions,
                                         log_stream, run_until_caught_up)
 
-PARTIALS_SCHEMA = T.StructType([
-    T.StructField("market", T.StringType()),
-    T.StructField("show_title", T.StringType()),
-    T.StructField("show_id", T.LongType()),
-    T.StructField("device_id", T.StringType()),
-    T.StructField("session_id", T.StringType()),
-    T.StructField("duration_s", T.DecimalType(28, 0)),
-    T.StructField("week_start", T.DateType()),
-    T.StructField("batch_id", T.LongType()),
-])
 SLICE = ["week_start", "market"]
-
-
-def session_partials(plays: DataFrame, shows: DataFrame, internal: DataFrame) -> DataFrame:
-    """Qualifying plays as one row per (week, market slice, show, device, session) with summed seconds."""
+GROUP = [*SLICE, *m.SHOW_KEY]
+# Members are stored in the order of their slot, so a few late plays only read the parts that hold their slots.
+SLOTS = 1024
+
+_GROUP_FIELDS = [T.StructField("market", T.StringType()), T.StructField("show_title", T.StringType()),
+                 T.StructField("show_id", T.LongType())]
+_BATCH_FIELDS = [T.StructField("week_start", T.DateType()), T.StructField("batch_id", T.LongType())]
+# Devices and sessions that watched a show in a week and market, each with the first batch that held it.
+MEMBERS = T.StructType(_GROUP_FIELDS + [T.StructField("kind", T.StringType()), T.StructField("member", T.StringType()),
+                                        T.StructField("slot", T.IntegerType())] + _BATCH_FIELDS)
+# What each batch adds to the audience of a show.
+GAINS = T.StructType(_GROUP_FIELDS + [T.StructField("viewers", T.LongType()), T.StructField("sessions", T.LongType()),
+                                      T.StructField("duration_s", T.DecimalType(28, 0))] + _BATCH_FIELDS)
+
+
+def weekly_plays(plays: DataFrame, shows: DataFrame, internal: DataFrame) -> DataFrame:
+    """Qualifying plays of each week, once in the global slice and once in their market: group, device, session, seconds."""
     joined = join_show_catalog(qualifying_plays(plays, internal), shows)
     weekly = joined.where(in_week("playback_start")).withColumn("week_start", week_start("playback_start"))
-    return m.per_session(market_slices(weekly), SLICE + m.SHOW_KEY)
+    return m.per_session(market_slices(weekly), GROUP)
+
+
+def group_members(plays: DataFrame) -> DataFrame:
+    """The distinct devices and sessions of every group."""
+    both = F.array(F.struct(F.lit("viewers").alias("kind"), F.col("device_id").alias("member")),
+                   F.struct(F.lit("sessions").alias("kind"), F.col("session_id").alias("member")))
+    members = plays.select(*GROUP, F.explode(both).alias("m")).select(*GROUP, "m.*").where("member IS NOT NULL").distinct()
+    return members.withColumn("slot", F.pmod(F.xxhash64("member"), F.lit(SLOTS)).cast("int"))
+
+
+def unseen(members: DataFrame, stored: DataFrame) -> DataFrame:
+    """Members that the stored ones of the same group lack."""
+    keys = [*GROUP, "kind", "member"]
+    new, old = members.alias("new"), stored.select(*keys).alias("old")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) if c in m.SHOW_KEY else F.col(f"new.{c}") == F.col(f"old.{c}") for c in keys]
+    return new.join(old, same, "left_anti")
+
+
+def gained_audience(plays: DataFrame, members: DataFrame) -> DataFrame:
+    """Viewers, sessions and seconds that a batch adds, from its plays and the members it brings in."""
+    counts = members.groupBy(*GROUP).agg(*[F.count(F.when(F.col("kind") == k, True)).alias(k) for k in ("viewers", "sessions")])
+    seconds = plays.groupBy(*GROUP).agg(F.sum("duration_s").cast("decimal(28,0)").alias("duration_s"))
+    return counts.unionByName(seconds, allowMissingColumns=True)
 
 
-def week_rankings(partials: DataFrame, k: int = 10) -> DataFrame:
-    """Top k shows of each (week, market) from per-session rows."""
-    return rank_shows(partials, k, by=SLICE)
+def week_rankings(gains: DataFrame, k: int = 10) -> DataFrame:
+    """Top k shows of each (week, market) from what all batches added."""
+    totals = gains.groupBy(*GROUP).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("viewers", "sessions")],
+                                       m.minutes().alias("duration_minutes"))
+    return m.top_k(totals, m.show_order(), k, by=SLICE).select(*SLICE, *RANKING_COLUMNS)
 
 
 def week_payloads(rankings: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -52,32 +80,43 @@ def week_payloads(rankings: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> Da
 def refresh_popularity(spark: SparkSession, tables_dir: str, source: str | None = None,
                        state_dir: str | None = None, store_dir: str | None = None, k: int = 10,
                        files_per_batch: int | None = 1) -> DataFrame:
-    """Stream the log, recompute the weeks each batch touches, publish them; return all rankings.
-
-    Each batch is stored as per-session rows of its qualifying plays (far
-    fewer than its raw events), partitioned by week and batch; the weeks it
-    touches are then ranked again from all stored rows of those weeks, which
-    gives exact distinct counts however late a play arrives.  ``state_dir``
-    holds the stream checkpoint, the stored rows and the rankings table;
-    running again with the same folder resumes where the last run stopped.  ``store_dir`` is the result store to publish to (a new one,
-    seeded from ``cache_entries``, by default).
+    """Stream the log, add each batch to the weeks it touches, publish them; return all rankings.
+
+    A device or session counts in the first batch that brings it to a week,
+    market and show, so counts stay exact however late a play arrives.  Each
+    batch looks up its own devices and sessions among the stored ones, stores
+    the new ones and how much they add, and the weeks it touches are ranked
+    from these sums.  A batch repeated after a failure replaces its own rows.
+
+    ``state_dir`` holds the stream checkpoint, the stored rows and the rankings
+    table; running again with the same folder resumes where the last run
+    stopped.  ``store_dir`` is the result store to publish to (a new one, seeded
+    from ``cache_entries``, by default).
     """
     t = Tables(spark, tables_dir)
     root = job_dirs(spark, "refresh-popularity", state_dir)
-    partials_dir, rankings_dir = f"{root}/partials", f"{root}/rankings"
+    members_dir, gains_dir, rankings_dir = f"{root}/members", f"{root}/gains", f"{root}/rankings"
     store = open_store(spark, t, store_dir or f"{root}/store")
     shows, internal = t.show_content, t.internal_traffic
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partials = session_partials(batch, shows, internal).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        partials = partials.persist()
-        overwrite_partitions(partials, partials_dir, ["week_start", "batch_id"])
-        weeks = distinct_values(partials, "week_start")
-        partials.unpersist()
+        number = F.lit(batch_id).cast("long").alias("batch_id")
+        work = fresh_dir(spark, "weekly-plays")
+        weekly_plays(batch, shows, internal).write.parquet(f"{work}/plays")
+        plays = spark.read.parquet(f"{work}/plays")
+        weeks = distinct_values(plays, "week_start")
         if not weeks:
             return
-        stored = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_dir).where(F.col("week_start").isin(weeks))
-        overwrite_partitions(week_rankings(stored, k), rankings_dir, ["week_start"])
+        members = group_members(plays)
+        if parquet_exists(spark, members_dir):
+            stored = spark.read.schema(MEMBERS).parquet(members_dir).where(F.col("week_start").isin(weeks) & (F.col("batch_id") < batch_id))
+            slots = distinct_values(members, "slot")
+            members = unseen(members, stored.where(F.col("slot").isin(slots)) if len(slots) < SLOTS // 2 else stored)
+        overwrite_partitions(members.select("*", number).sortWithinPartitions("week_start", "slot"), members_dir, ["week_start", "batch_id"])
+        added = spark.read.schema(MEMBERS).parquet(members_dir).where(F.col("week_start").isin(weeks) & (F.col("batch_id") == batch_id))
+        overwrite_partitions(gained_audience(plays, added).select("*", number), gains_dir, ["week_start", "batch_id"])
+        gains = spark.read.schema(GAINS).parquet(gains_dir).where(F.col("week_start").isin(weeks) & (F.col("batch_id") <= batch_id))
+        overwrite_partitions(week_rankings(gains, k), rankings_dir, ["week_start"])
         fresh = spark.read.parquet(rankings_dir).where(F.col("week_start").isin(weeks))
         result_store.upsert(spark, store, week_payloads(fresh))
 
