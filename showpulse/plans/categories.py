@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from showpulse.functions.payloads import ITEM_TYPES
 from showpulse.functions.periods import market_label, slice_label
 from showpulse.operators import metrics as m
+from showpulse.plans.markets import request_markets
 from showpulse.plans.popularity import show_plays
 from showpulse.sources.tables import Tables
 
@@ -52,12 +53,15 @@ def category_recommendations(spark: SparkSession, tables_dir: str, start: str |
                              end: str | None = None, k: int = 10) -> DataFrame:
     """Five lists of popular content for every context request, over the whole log by default.
 
-    A list is empty only where nobody watched content of its category.
+    A request that names no market but carries coordinates gets the market of
+    the nearest request that does.  A list is empty only where nobody watched
+    content of its category.
     """
     t = Tables(spark, tables_dir)
     charts = category_charts(show_plays(t, start, end), t.content_types, t.device_platforms, k)
-    requests = t.context_requests.select(
-        "request_id", "device_id", market_label("dma_id").alias("asked_market"),
+    nearest = request_markets(spark, tables_dir).select("request_id", F.col("dma_id").alias("nearest_dma"))
+    requests = t.context_requests.join(nearest, "request_id", "left").select(
+        "request_id", "device_id", market_label(F.coalesce(F.nullif("dma_id", F.lit(0)), "nearest_dma")).alias("asked_market"),
         F.coalesce(slice_label("client_platform_id"), F.lit(ANY_PLATFORM)).alias("asked_platform"))
     context = ["asked_market", "asked_platform"]
     wider = [(0, F.col("asked_market"), F.col("asked_platform")), (1, F.col("asked_market"), F.lit(ANY_PLATFORM)),

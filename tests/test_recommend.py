@@ -11,7 +11,7 @@ from showpulse.plans.recommend import recommend_for_devices
 T = dt.datetime(2024, 1, 1)
 
 
-def _brute_force(plays, shows, k):
+def _brute_force(plays, shows, platforms, k):
     catalogue = defaultdict(list)
     for cid, sid, title in shows:
         catalogue[cid].append((title, sid))
@@ -20,9 +20,10 @@ def _brute_force(plays, shows, k):
     for d, m, show in joined:
         if d is None:
             continue
-        charts["global"][show].add(d)
-        if m:
-            charts[str(m)][show].add(d)
+        for chart in ["global", str(m)] if m else ["global"]:
+            charts[chart][show].add(d)
+            if d in platforms:
+                charts[f"{chart}@{platforms[d]}"][show].add(d)
 
     def ordered(chart):
         key = lambda s: (-len(chart[s]), s[1] is None, s[1] or 0, s[0] is None, s[0] or "")
@@ -36,7 +37,7 @@ def _brute_force(plays, shows, k):
     for d, home in homes.items():
         seen = {s for dd, _, s in joined if dd == d}
         picks = []
-        for chart in ([home, "global"] if home != "global" else ["global"]):
+        for chart in ([f"{home}@{platforms[d]}"] if d in platforms else []) + [home, "global"]:
             for s in ordered(charts[chart]):
                 if s not in seen and s not in picks:
                     picks.append(s)
@@ -53,8 +54,10 @@ def test_recommendations_equal_brute_force(spark):
     log = spark.createDataFrame(
         [(i, d, f"s{i}", 60, c, 1000, T, None, m, T) for i, (d, m, c) in enumerate(plays)], schemas.PLAY_LOG)
     catalogue = spark.createDataFrame(shows, schemas.SHOW_CONTENT)
+    platforms = {f"d{i}": i % 3 * 10 for i in range(20)}
+    listed = spark.createDataFrame(list(platforms.items()), schemas.DEVICE_PLATFORMS)
     got = defaultdict(list)
-    for r in sorted(recommend_for_devices(join_show_catalog(log, catalogue), k=5).collect(), key=lambda r: r["rank"]):
+    for r in sorted(recommend_for_devices(join_show_catalog(log, catalogue), listed, k=5).collect(), key=lambda r: r["rank"]):
         got[r.device_id].append((r.show_title, r.show_id))
-    want = _brute_force(plays, shows, 5)
+    want = _brute_force(plays, shows, platforms, 5)
     assert dict(got) == {d: v for d, v in want.items() if v}
