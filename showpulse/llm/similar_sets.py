@@ -31,7 +31,10 @@ PERCENT = 85
 # Documents and shingles that one comparison block holds at most (a longer text is a block of its own).
 BLOCK_SETS = 512
 BLOCK_BYTES = 4 << 20
+# Bits of the sketch of a small set; a larger set has at least two for each shingle.
 SKETCH_BITS = 2048
+# Words of the bitmap that tells which texts may be needed.
+FILTER_WORDS = 1 << 20
 
 
 @lru_cache
@@ -115,15 +118,26 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """Parity of the number of shingles in each of SKETCH_BITS bins.
+    """Parity of the number of shingles in each bin, one bit per bin.
 
     The sketches of two sets differ in at most as many bits as the sets differ
-    in shingles, so they can rule a link out but never lose one.
+    in shingles, so they can rule a link out but never lose one.  The number of
+    bins is a power of two that grows with the set, else the sketches of any
+    two long texts would look alike.
     """
-    odd = np.bincount((shingles >> np.uint64(20)) % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) & 1
+    bits = max(SKETCH_BITS, 1 << (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles >> np.uint64(20)) % np.uint64(bits), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
+def folded(sketches: np.ndarray, words: int) -> np.ndarray:
+    """Sketches (rows of 64-bit words) as they would be with fewer bins."""
+    while sketches.shape[-1] > words:
+        half = sketches.shape[-1] // 2
+        sketches = sketches[..., :half] ^ sketches[..., half:]
+    return sketches
+
+
 def describe_sets(width: int):
     """Per text: its length and the key, size and sketch of its set (null key and sketch when it is empty)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +218,9 @@ def _forest(linked: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _sketch_links(group: pa.Table, percent: int) -> np.ndarray:
     """Which sets may be similar enough, by their sketches and sizes."""
-    bits = np.stack([np.frombuffer(x, np.uint64) for x in group.column("payload").to_pylist()])
+    bits = [np.frombuffer(x, np.uint64) for x in group.column("payload").to_pylist()]
+    shortest = min(map(len, bits))
+    bits = np.stack([folded(x, shortest) for x in bits])
     size = group.column("n_shingles").to_numpy()
     linked = np.zeros((len(size), len(size)), bool)
     for i in range(len(size)):
@@ -285,8 +301,9 @@ def candidate_edges(texts: DataFrame, sets: DataFrame, width: int, percent: int)
     reach = F.col("n_shingles") * F.lit((100 - percent) / percent)
     near = judged.where(F.col("apart") <= 2 * reach * 100 / percent + 1).select(
         F.col("set_key").alias("a"), F.col("head").alias("b"))
-    staying = (tied.join(judged.where(F.col("apart") > reach).select("set_key", "head"), ["set_key", "head"])
-               .select(F.col("entry").alias("grp"), "set_key").distinct().withColumn("n_bytes", F.lit(SKETCH_BITS // 8)))
+    sketch_bytes = F.greatest(F.lit(SKETCH_BITS), F.pow(F.lit(2), F.ceil(F.log2(2 * F.col("n_shingles"))))) / 8
+    staying = (tied.join(judged.where(F.col("apart") > reach).select("set_key", "head", sketch_bytes.alias("n_bytes")), ["set_key", "head"])
+               .select(F.col("entry").alias("grp"), "set_key", "n_bytes").distinct())
     rest = with_blocks(staying).join(sets.withColumnRenamed("sketch", "payload"), "set_key")
     return near.unionAll(compare_in_blocks(rest, _sketch_links, percent))
 
@@ -294,13 +311,29 @@ def candidate_edges(texts: DataFrame, sets: DataFrame, width: int, percent: int)
 def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
-                    for c in ("sketch", "head_sketch"))
-            apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+            columns = [batch.column(c) for c in ("sketch", "head_sketch")]
+            sizes, apart = np.stack([pc.binary_length(c).to_numpy() for c in columns], 1), np.zeros(batch.num_rows, np.int64)
+            for pair in np.unique(sizes, axis=0):
+                rows = np.flatnonzero((sizes == pair).all(axis=1))
+                a, b = (folded(np.frombuffer(b"".join(c.take(pa.array(rows)).to_pylist()), np.uint64).reshape(len(rows), -1),
+                               int(pair.min()) // 8) for c in columns)
+                apart[rows] = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("set_key", "head", "n_shingles")),
                                               pa.array(apart)], ["set_key", "head", "n_shingles", "apart"])
 
 
+def likely_needed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most of ``rows`` whose ``key`` no row of ``wanted`` has, before they are moved for a join.
+
+    The wanted keys set bits in a bitmap of fixed size, which goes to all
+    tasks.  Rows that meet a bit by chance stay.
+    """
+    word, bit = F.expr(f"pmod(shiftright(xxhash64({key}), 6), {FILTER_WORDS})"), F.expr(f"CAST(xxhash64({key}) & 63 AS INT)")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word")
+    return marked.where(F.getbit("_bits", bit) == 1).drop("_word", "_bits")
+
+
 def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Group documents whose shingle sets are linked, directly or through others.
 
@@ -325,7 +358,7 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
                      .select("sample", F.col("component").alias("grp"), "set_key", "n_shingles", "n_bytes"), "clusters")
     payload = texts.select(F.struct("doc_id", "text_hash").alias("sample"), F.col("text").alias("payload"))
     # Each set has one sample, so the rows lie where the join put them when repeated ones are dropped.
-    sampled = with_blocks(members).join(payload, "sample").dropDuplicates(["sample"])
+    sampled = with_blocks(members).join(likely_needed(payload, members, "sample"), "sample").dropDuplicates(["sample"])
     links = compare_in_blocks(sampled, _exact_links(width), percent)
     groups = components(links)
     found = groups.join(sets.select(F.col("set_key").alias("node"), "doc_id"), "node")
