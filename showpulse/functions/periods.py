@@ -97,6 +97,12 @@ def result_key(start_text, end_text, dma_id, namespace: str = DEFAULT_NAMESPACE)
     )
 
 
+def week_result_key(monday, market, namespace: str = DEFAULT_NAMESPACE) -> Column:
+    """Result key of a whole week and a market given as text."""
+    days = [F.date_format(day, "yyyy-MM-dd") for day in (_col(monday), F.date_add(monday, 6))]
+    return F.concat(F.lit(f"{namespace}:popularity:curated:"), days[0], F.lit(":"), days[1], F.lit(":"), _col(market))
+
+
 def default_week_bounds(start_text, end_text, as_of) -> tuple[Column, Column]:
     """Fill a NULL or empty start with Monday 00:00:00 and end with Sunday 23:59:59.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from showpulse.functions.payloads import encode_ranking
-from showpulse.functions.periods import DEFAULT_NAMESPACE, in_week, week_start
+from showpulse.functions.periods import DEFAULT_NAMESPACE, in_week, week_result_key, week_start
 from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
 from showpulse.plans.calendar import WEEKLY_RANKINGS_SQL
@@ -72,9 +72,7 @@ def week_rankings(gains: DataFrame, k: int = 10) -> DataFrame:
 
 def week_payloads(rankings: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """One store value per (week, market): the ranking as a JSON array."""
-    key = F.concat(F.lit(f"{namespace}:popularity:curated:"), F.date_format("week_start", "yyyy-MM-dd"), F.lit(":"),
-                   F.date_format(F.date_add("week_start", 6), "yyyy-MM-dd"), F.lit(":"), F.col("market"))
-    return rankings.groupBy(key.alias("cache_key")).agg(encode_ranking("rank").alias("payload"))
+    return rankings.groupBy(week_result_key("week_start", "market", namespace).alias("cache_key")).agg(encode_ranking("rank").alias("payload"))
 
 
 def refresh_popularity(spark: SparkSession, tables_dir: str, source: str | None = None,

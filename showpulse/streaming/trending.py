@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
-from showpulse.session import parquet_exists
+from showpulse.session import fresh_dir, parquet_exists
 from showpulse.sources.tables import Tables
 from showpulse.streaming.common import (distinct_values, job_dirs, overwrite_partitions,
                                         log_stream, run_until_caught_up)
@@ -19,6 +19,9 @@ VIEWS_SCHEMA = T.StructType([
     T.StructField("play_date", T.DateType()),
     T.StructField("batch_id", T.LongType()),
 ])
+GAINS_SCHEMA = T.StructType([f for f in VIEWS_SCHEMA.fields if f.name != "device_id"] + [T.StructField("viewers", T.LongType())])
+# A batch that touches no more hours than this reads only their part of the stored days.
+FEW_HOURS = 500
 RESULT_COLUMNS = ["hour_start", "rank", "show_title", "show_id", "viewers"]
 
 
@@ -34,9 +37,16 @@ def hourly_views(plays: DataFrame, shows: DataFrame, internal: DataFrame) -> Dat
             .distinct().withColumn("play_date", F.to_date("hour_start")))
 
 
-def hourly_top_shows(views: DataFrame, k: int = 5) -> DataFrame:
-    """Top k shows by distinct viewers of every hour, from (hour, show, device) rows."""
-    agg = views.groupBy("hour_start", *m.SHOW_KEY).agg(m.viewers().alias("viewers"))
+def unseen_views(views: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows that the stored ones lack."""
+    keys = ["hour_start", *m.SHOW_KEY, "device_id"]
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in keys]
+    return views.alias("new").join(stored.select(*keys).alias("old"), same, "left_anti")
+
+
+def hourly_top_shows(gains: DataFrame, k: int = 5) -> DataFrame:
+    """Top k shows by distinct viewers of every hour, from the viewers that each batch added."""
+    agg = gains.groupBy("hour_start", *m.SHOW_KEY).agg(F.sum("viewers").alias("viewers"))
     ranked = m.top_k(agg, m.show_order(), k, by=["hour_start"])
     return ranked.select(*RESULT_COLUMNS, F.to_date("hour_start").alias("play_date"))
 
@@ -45,25 +55,35 @@ def live_trending_shows(spark: SparkSession, tables_dir: str, source: str | None
                         state_dir: str | None = None, k: int = 5, files_per_batch: int | None = 1) -> DataFrame:
     """Stream the log and keep each hour's top k current; return every hour's result.
 
-    Each batch is stored as its distinct (hour, show, device) rows,
-    partitioned by play date and batch; the days it touches are ranked again
-    from all stored rows of those days, so late plays update their hour and a
-    replayed batch replaces its own rows instead of adding them twice.
+    A device counts for an hour and show in the first batch that brings it
+    there.  Each batch looks up its own rows among those stored for its hours,
+    stores the new ones and their number, and the days it touches are ranked
+    from these numbers.  So late plays update their hour, and a repeated batch
+    replaces its own rows.
     """
     t = Tables(spark, tables_dir)
     root = job_dirs(spark, "live-trending", state_dir)
-    views_dir, out_dir = f"{root}/views", f"{root}/hourly"
+    views_dir, gains_dir, out_dir = f"{root}/views", f"{root}/gains", f"{root}/hourly"
     shows, internal = t.show_content, t.internal_traffic
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        views = hourly_views(batch, shows, internal).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-        overwrite_partitions(views, views_dir, ["play_date", "batch_id"])
+        number = F.lit(batch_id).cast("long").alias("batch_id")
+        work = fresh_dir(spark, "hourly-views")
+        hourly_views(batch, shows, internal).write.parquet(f"{work}/views")
+        views = spark.read.parquet(f"{work}/views")
         days = distinct_values(views, "play_date")
-        views.unpersist()
         if not days:
             return
-        stored = spark.read.schema(VIEWS_SCHEMA).parquet(views_dir).where(F.col("play_date").isin(days))
-        overwrite_partitions(hourly_top_shows(stored, k), out_dir, ["play_date"])
+        if parquet_exists(spark, views_dir):
+            stored = spark.read.schema(VIEWS_SCHEMA).parquet(views_dir).where(F.col("play_date").isin(days) & (F.col("batch_id") < batch_id))
+            hours = distinct_values(views, "hour_start")
+            views = unseen_views(views, stored.where(F.col("hour_start").isin(hours)) if len(hours) <= FEW_HOURS else stored)
+        overwrite_partitions(views.select("*", number).sortWithinPartitions("play_date", "hour_start"), views_dir, ["play_date", "batch_id"])
+        added = spark.read.schema(VIEWS_SCHEMA).parquet(views_dir).where(F.col("play_date").isin(days) & (F.col("batch_id") == batch_id))
+        gains = added.groupBy("play_date", "hour_start", *m.SHOW_KEY).agg(F.count("device_id").alias("viewers"))
+        overwrite_partitions(gains.select("*", number), gains_dir, ["play_date", "batch_id"])
+        gains = spark.read.schema(GAINS_SCHEMA).parquet(gains_dir).where(F.col("play_date").isin(days) & (F.col("batch_id") <= batch_id))
+        overwrite_partitions(hourly_top_shows(gains, k), out_dir, ["play_date"])
 
     run_until_caught_up(log_stream(spark, tables_dir, source, files_per_batch),
                         f"{root}/checkpoint", handle)
