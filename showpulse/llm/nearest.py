@@ -5,10 +5,16 @@ largest inner product is the smallest distance.  Eight Gaussian projections keep
 distances up to a factor whose square follows a chi-square law.  A kd-tree over
 the projections, fitted on a bounded sample, deals all vectors into cells.
 
-A query first searches its own cell and then every cell that may hold a nearer
-vector.  In a cell, vectors are verified in the order of their projected
-distance, until the chi-square test says that one nearer than the twentieth so
-far would have come up by now with the wanted probability.
+A query first searches its nearest cell, then the next few, then all others that
+may hold a nearer vector; each round starts from the twentieth distance of the
+one before.  In a cell, a smaller tree deals the vectors into leaves.  They are
+verified leaf by leaf in the order of their projected distance, until the
+chi-square test says that a vector nearer than the twentieth so far would have
+come up by now with the wanted probability.  All queries that stand at the same
+leaf are verified by one matrix product.
+
+Of equal vectors, only those with the smallest ids can be among the neighbours
+of anything, so no more of them are searched.
 """
 
 from __future__ import annotations
@@ -26,11 +32,14 @@ from showpulse.llm.components import stored
 PROJECTIONS = 8
 NEIGHBOURS = 20
 QUERY_STEP = 20
-SURE = 0.97
+SURE = 0.95
 SAMPLE_ROWS = 20_000
 CELL_ROWS = 4096
+LEAF_ROWS = 512
 GROUP_QUERIES = 8192
-STEP = 256
+# Queries that a task verifies together, and how many of its nearest cells a query has searched after each round.
+QUERIES_AT_ONCE = 512
+ROUNDS = (1, 8, None)
 
 
 def chance_within(ratio: np.ndarray) -> np.ndarray:
@@ -73,10 +82,10 @@ class Cells:
             node = np.where(node < 0, node, np.where(rows[np.arange(len(rows)), axis] < cut, left, right))
         return -node - 1
 
-    def distances(self, row: np.ndarray) -> np.ndarray:
-        """Squared projected distance from a point to every cell."""
-        apart = np.maximum(0, np.maximum(np.array(self.low) - row, row - np.array(self.high)))
-        return (apart ** 2).sum(axis=1)
+    def distances(self, rows: np.ndarray) -> np.ndarray:
+        """Squared projected distance from each point to every cell."""
+        return np.column_stack([(np.maximum(0, np.maximum(low - rows, rows - high)) ** 2).sum(axis=1)
+                                for low, high in zip(self.low, self.high)])
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -87,29 +96,64 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.withColumn("norm2", F.expr("aggregate(v, 0D, (a, x) -> a + x * x)"))
 
 
+def _first_of_each(row: np.ndarray, vec: np.ndarray, score: np.ndarray, wanted: int) -> tuple[np.ndarray, ...]:
+    """The ``wanted`` best hits of each row, and their ranks from 0."""
+    order = np.lexsort((vec, -score, row))
+    rank = np.arange(len(order)) - np.searchsorted(row[order], row[order])
+    order, rank = order[rank < wanted], rank[rank < wanted]
+    return row[order], vec[order], score[order], rank
+
+
+class Leaves:
+    """The vectors of one group, dealt into the leaves of a kd-tree."""
+
+    def __init__(self, vectors: pd.DataFrame):
+        self.v, p, self.ids = np.stack(vectors.v), np.stack(vectors.p), vectors.vec_id.to_numpy()
+        self.tree = Cells(p, len(p) // LEAF_ROWS)
+        leaf = self.tree.of(p)
+        self.members = [np.flatnonzero(leaf == n) for n in range(len(self.tree.low))]
+
+    def hits(self, leaf: int, q: np.ndarray, own: np.ndarray, least: np.ndarray, wanted: int) -> tuple[np.ndarray, ...]:
+        """Query, id and score of vectors in a leaf that may be among the best of a query."""
+        held = self.members[leaf]
+        rough = np.where(self.ids[held] == own[:, None], -np.inf, q @ self.v[held].T)
+        if len(held) > wanted:
+            least = np.maximum(least, np.partition(rough, -wanted, axis=1)[:, -wanted])
+        slack = 1e-12 * (1 + np.abs(least, where=np.isfinite(least), out=np.zeros(len(least))))
+        row, at = np.nonzero((rough >= (least - slack)[:, None]) & (rough > -np.inf))
+        # Matrix products round by position; equal vectors must score the same.
+        return row, self.ids[held[at]], (self.v[held[at]] * q[row]).sum(axis=1)
+
+    def search(self, queries: pd.DataFrame, longest: float, wanted: int) -> pd.DataFrame:
+        q, own = np.stack(queries.q), queries.query_id.to_numpy()
+        offset = longest + (q * q).sum(axis=1)
+        least = (offset - queries.bound.to_numpy()) / 2
+        apart = self.tree.distances(np.stack(queries.qp))
+        order = np.argsort(apart, axis=1, kind="stable")
+        row, vec, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        for leaf in order.T:
+            ratio = apart[np.arange(len(q)), leaf] / np.maximum(offset - 2 * least, 1e-12)
+            going = np.flatnonzero(chance_within(ratio) < SURE)
+            if not len(going):
+                break
+            found = [(row, vec, score)]
+            for n in np.unique(leaf[going]):
+                here = going[leaf[going] == n]
+                at, *hit = self.hits(n, q[here], own[here], least[here], wanted)
+                found.append((here[at], *hit))
+            row, vec, score, rank = _first_of_each(*(np.concatenate(x) for x in zip(*found)), wanted)
+            least[row[rank == wanted - 1]] = score[rank == wanted - 1]
+        return pd.DataFrame({"query_id": own[row], "vec_id": vec, "score": score})
+
+
 def _search(vectors: pd.DataFrame, queries: pd.DataFrame, longest: float, wanted: int) -> pd.DataFrame:
     """The nearest ``wanted`` vectors of one group for each query, verified until the test holds."""
-    out = []
+    out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})]
     if len(vectors) and len(queries):
-        v, p = np.stack(vectors.v), np.stack(vectors.p)
-        ids = vectors.vec_id.to_numpy()
-        for query, q, near, bound in zip(queries.query_id, queries.q, queries.qp, queries.bound):
-            projected = ((p - near) ** 2).sum(axis=1)
-            order = np.argsort(projected, kind="stable")
-            offset, best, found = longest + q @ q, np.zeros(0), []
-            for at in range(0, len(order), STEP):
-                rows = order[at:at + STEP]
-                distance = min(bound, best[wanted - 1]) if len(best) >= wanted else bound
-                if at and chance_within(projected[rows[0]] / max(distance, 1e-12)) >= SURE:
-                    break
-                rows = rows[ids[rows] != query]
-                found.append((ids[rows], v[rows] @ q))
-                best = np.sort(np.append(best, offset - 2 * found[-1][1]))[:wanted]
-            got, score = (np.concatenate(x) for x in zip(*found))
-            top = np.lexsort((got, -score))[:wanted]
-            out.append(pd.DataFrame({"query_id": query, "vec_id": got[top], "score": score[top]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype(
-        {"query_id": "int64", "vec_id": "int64", "score": "float64"})
+        leaves = Leaves(vectors)
+        out = [leaves.search(queries.iloc[at:at + QUERIES_AT_ONCE], longest, wanted)
+               for at in range(0, len(queries), QUERIES_AT_ONCE)]
+    return pd.concat(out)
 
 
 def _best(found: DataFrame, wanted: int) -> DataFrame:
@@ -123,7 +167,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, wanted: int = NEIGHBOURS) -
     ``vectors`` has ``vec_id, embedding``.  Returns ``query_id, rank, vec_id,
     score``, ties by smaller id, fewer than ``wanted`` rows if there are no more
     vectors.  Vectors that are null, zero, of another length than most, or hold
-    null or non-finite components take no part.
+    null or non-finite components take no part.  Rows that share an id are never
+    neighbours of each other; each can be found, and the one with the largest
+    vector, compared by component, asks for all.
     """
     usable = usable_vectors(vectors)
     lengths = usable.groupBy(F.size("v").alias("width")).agg(F.max("norm2").alias("longest"), F.count(F.lit(1)).alias("rows"))
@@ -148,37 +194,56 @@ def nearest_neighbours(vectors: DataFrame, is_query, wanted: int = NEIGHBOURS) -
     def cell_of(p: pd.Series) -> pd.Series:
         return pd.Series(cells.of(np.stack(p)) if len(p) else [], dtype="int32")
 
-    dealt = stored(rows.withColumn("cell", cell_of("p")), "cells")
+    asked = (rows.where(is_query).groupBy(F.col("vec_id").alias("query_id"))
+             .agg(F.max(F.struct("v", "qp", "norm2")).alias("row")).select("query_id", F.col("row.v").alias("q"), "row.qp", "row.norm2"))
+    equal = Window.partitionBy("v").orderBy("vec_id")
+    dealt = stored(rows.withColumn("turn", F.row_number().over(equal)).where(F.col("turn") <= wanted + 1)
+                   .select("vec_id", "v", "p", cell_of("p").alias("cell")), "cells")
     sizes = {r.cell: r["count"] for r in dealt.groupBy("cell").count().collect()}  # one line for each cell
-    parts = F.create_map(*[F.lit(x) for c, n in (sizes or {0: 1}).items() for x in (c, -(-n // (2 * CELL_ROWS)))])
-    asked = dealt.where(is_query)
-    blocks = asked.count() // GROUP_QUERIES + 1
-    held = (dealt.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts[F.col("cell")]).cast("int"))
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-            .select("cell", "part", "block", "vec_id", "v", "p"))
+    filled = np.array(sorted(sizes), dtype=int)
+
+    def next_cells(start: int, end: int | None):
+        """Cells from one place to another in the order of distance that may hold a vector nearer than the bound."""
+        @F.pandas_udf("array<int>")
+        def cells_of(points: pd.Series, bounds: pd.Series) -> pd.Series:
+            out = []
+            for at in range(0, len(points), QUERIES_AT_ONCE):
+                apart = cells.distances(np.stack(points[at:at + QUERIES_AT_ONCE]))[:, filled]
+                order = np.argsort(apart, axis=1, kind="stable")[:, start:end]
+                ratio = np.take_along_axis(apart, order, axis=1) / np.maximum(bounds[at:at + QUERIES_AT_ONCE], 1e-12).to_numpy()[:, None]
+                out += [filled[row[near]].tolist() for row, near in zip(order, chance_within(ratio) < SURE)]
+            return pd.Series(out, dtype=object)
+        return cells_of
 
     def searched(queries: DataFrame) -> DataFrame:
-        """Search each query in the cell that its row names, in all parts of the cell."""
-        sent = (queries.withColumn("part", F.explode(F.sequence(F.lit(0), (parts[F.col("cell")] - 1).cast("int"))))
-                .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")))
+        """Search each query in the cell that its row names; large cells and many queries are split into groups."""
+        sent = {r.cell: r["count"] for r in queries.groupBy("cell").count().collect()}  # one line for each cell
+        split = F.create_map(*[F.lit(x) for c, n in (sent or {-1: 0}).items() for x in (
+            c, F.array(F.lit(-(-sizes.get(c, 1) // (2 * CELL_ROWS))), F.lit(n // GROUP_QUERIES + 1)))])
+        parts, blocks = split[F.col("cell")][0], split[F.col("cell")][1]
+        held = (dealt.where(blocks > 0).withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
+                .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+                .select("cell", "part", "block", "vec_id", "v", "p"))
+        spread = (queries.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+                  .withColumn("block", F.pmod(F.xxhash64("query_id"), blocks).cast("int")))
         keys = ["cell", "part", "block"]
-        return held.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInPandas(
+        return held.groupBy(*keys).cogroup(spread.groupBy(*keys)).applyInPandas(
             lambda v, q: _search(v, q, longest, wanted), "query_id long, vec_id long, score double")
 
-    @F.pandas_udf("array<int>")
-    def other_cells(point: pd.Series, home: pd.Series, bound: pd.Series) -> pd.Series:
-        """Cells that may hold a vector nearer than the bound."""
-        return pd.Series([[c for c in np.flatnonzero(chance_within(cells.distances(np.array(p)) / max(b, 1e-12)) < SURE)
-                           .tolist() if c != h and c in sizes] for p, h, b in zip(point, home, bound)])
-
-    queries = asked.select(F.col("vec_id").alias("query_id"), F.col("v").alias("q"), "qp", "cell", "norm2")
-    first = stored(_best(searched(queries.withColumn("bound", F.lit(math.inf))), wanted), "first-cell")
-    last = first.where(F.col("rank") == wanted).select("query_id", F.col("score").alias("worst"))
-    bounded = queries.join(last, "query_id", "left").withColumn(
-        "bound", F.coalesce(F.lit(longest) + F.col("norm2") - 2 * F.col("worst"), F.lit(math.inf)))
-    onward = bounded.withColumn("cell", F.explode(other_cells("qp", "cell", "bound")))
-    found = first.select("query_id", "vec_id", "score").unionAll(searched(onward))
-    return _best(found, wanted).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+    found = None
+    for start, end in zip((0, *ROUNDS), ROUNDS):
+        if found is not None and len(filled) <= start:
+            break
+        bounded = asked.withColumn("bound", F.lit(math.inf))
+        if found is not None:
+            last = found.where(F.col("rank") == wanted).select("query_id", F.col("score").alias("worst"))
+            bounded = asked.join(last, "query_id", "left").withColumn(
+                "bound", F.coalesce(F.lit(longest) + F.col("norm2") - 2 * F.col("worst"), F.lit(math.inf)))
+        more = searched(bounded.withColumn("cell", F.explode(next_cells(start, end)("qp", "bound"))))
+        if found is not None:
+            more = found.select("query_id", "vec_id", "score").unionAll(more)
+        found = stored(_best(more, wanted), "nearest")
+    return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
 
 def embedding_neighbours(spark, tables: str) -> DataFrame:
