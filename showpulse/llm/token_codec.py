@@ -18,8 +18,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -106,7 +108,7 @@ def _learn(codec: PieceCodec, known: dict[bytes, bytes], texts: dict[bytes, str]
     for at in range(0, len(new), 50_000):
         part = new[at:at + 50_000]
         ids = codec.encode([p.decode("utf-8", "replace") for p in part])
-        known.update(zip(part, (np.array(i, "<u4").tobytes() for i in ids)))
+        known.update(zip(part, (struct.pack(f"<{len(i)}I", *i) for i in ids)))
         texts.update(zip(part, (d + " " if d else d for d in codec.decode(ids))))
     for p, c in cut:
         known[p] = known[c] + known[p[len(c):]]
@@ -114,13 +116,23 @@ def _learn(codec: PieceCodec, known: dict[bytes, bytes], texts: dict[bytes, str]
 
 
 @lru_cache(maxsize=1)
-def _codec(definition: str) -> tuple[PieceCodec, dict[bytes, bytes], dict[bytes, str]]:
-    return PieceCodec(definition), {}, {}
+def _codec(definition: str) -> tuple[PieceCodec, dict[bytes, bytes], dict[bytes, str], set[bytes]]:
+    return PieceCodec(definition), {}, {}, set()
+
+
+def _forget(known: dict[bytes, bytes], texts: dict[bytes, str], again: set[bytes]) -> None:
+    """Make room: keep only pieces that came up again since the last time, half of the room at most."""
+    kept = list(islice((p for p in again if p in known), CACHED_PIECES // 2))
+    for held in (known, texts):
+        values = [held[p] for p in kept]
+        held.clear()
+        held.update(zip(kept, values))
+    again.clear()
 
 
 def _encode_texts(definition: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, known, decoded = _codec(definition)
+        codec, known, decoded, again = _codec(definition)
         for batch in batches:
             texts = batch.column("text").cast(pa.large_binary())
             sizes = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in texts])
@@ -131,11 +143,12 @@ def _encode_texts(definition: str):
                 # Upper case does not matter, but to the names of special tokens.
                 rows = [t if b"<|" in t else t.lower() for t in texts[first:end].fill_null(b"").to_pylist()]
                 pieces = [t.split() for t in rows]
-                new = set().union(*pieces).difference(known)
+                distinct = set().union(*pieces)
+                new = distinct.difference(known)
+                again |= distinct - new
                 if len(known) + len(new) > CACHED_PIECES:
-                    known.clear()
-                    decoded.clear()
-                    new = set().union(*pieces)
+                    _forget(known, decoded, again)
+                    new = distinct.difference(known)
                 _learn(codec, known, decoded, new)
                 yield pa.RecordBatch.from_arrays([
                     *(batch.column(c)[first:end] for c in batch.schema.names if c != "text"),
