@@ -3,10 +3,13 @@
 Text is compressed in windows of words, each word written as a code of eight
 bytes, so that a word a dictionary knows saves the same whatever its length.
 One Zstandard dictionary holds the words of ordinary documents, the other one
-also those that set toxic documents apart.  A window that the second compresses
-better holds such words.  A window begins at each of these words, so any that
-stand close together share one.  A document's largest gain is turned into a
-probability by a monotone curve, fitted on documents that no dictionary saw.
+also those that set toxic documents apart.  Both compress every window of every
+text; one that the second compresses better holds such words.  Windows overlap so
+far that any 64 words in a row share one.  A document's largest gain is turned
+into a probability by a monotone curve, fitted on documents that no dictionary saw.
+
+The contents of the dictionaries are chosen by counting.  Zstandard's own trainer
+picks what recurs most, which is the same in toxic and in ordinary texts.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from showpulse.llm.calibration import calibrate, fitting_labels, part
 from showpulse.llm.components import stored
 from showpulse.llm.shingles import PLAIN_WORDS, text_chunks, word_hashes
 
-WINDOW = 64
+WINDOW = 96
+STEP = 32
 LEVEL = 6
 DICTIONARY_WORDS = 4000
 # A toxic word is in so many times the share of toxic documents that it has among ordinary ones.
@@ -72,11 +76,11 @@ def _largest_gain(ordinary: bytes, toxic: bytes):
             return zstandard.ZstdCompressor(dict_data=held, compression_params=settings).compress
 
         plain, marked = compressor(ordinary), compressor(toxic)
-        telling = np.setdiff1d(np.frombuffer(toxic, np.uint64), np.frombuffer(ordinary, np.uint64))
         for batch in batches:
             gains = []
             for codes in _codes(batch.column("text")):
-                windows = (codes[i:i + WINDOW].tobytes() for i in np.flatnonzero(np.isin(codes, telling)).tolist())
+                starts = range(0, max(len(codes) - WINDOW + STEP, min(len(codes), 1)), STEP)
+                windows = (codes[i:i + WINDOW].tobytes() for i in starts)
                 gains.append(max((len(plain(w)) - len(marked(w)) for w in windows), default=0))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(gains, pa.float64())], ["doc_id", "score"])
     return run
