@@ -23,8 +23,32 @@ TEMPLATES = [
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
      "redistribution and use in source and binary forms"),
+    # The opening words of licences that files carry in full.
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+     "documentation files the software to deal in the software without restriction including without limitation the rights "
+     "to use copy modify merge publish distribute sublicense and or sell copies of the software",
+     "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+     "distribute this software for any purpose with or without fee is hereby granted"),
+    ("unlicense", "this is free and unencumbered software released into the public domain",
+     "free and unencumbered software released into the public domain"),
+    # The notices that the GNU licences ask for at the top of each file.
+    *((f"{short}-{version}", f"under the terms of the {name} as published by the free software foundation either version {version} of "
+       "the license or at your option any later version",
+       f"{name} as published by the free software foundation either version {version}")
+      for short, name, version in (("gpl", "gnu general public license", 2), ("gpl", "gnu general public license", 3),
+                                   ("lgpl", "gnu lesser general public license", 3),
+                                   ("agpl", "gnu affero general public license", 3))),
 ]
-BASE_LABELS = ("mit", "apache-2", "cc-by-nc")
+# SPDX identifiers as words, and the label that each stands for.
+IDENTIFIERS = {
+    "mit": "mit", "apache 2 0": "apache-2", "gpl 2 0": "gpl-2", "gpl 3 0": "gpl-3", "lgpl 3 0": "lgpl-3", "agpl 3 0": "agpl-3",
+    "mpl 2 0": "mpl-2", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "isc": "isc", "unlicense": "unlicense",
+    "cc by nc 4 0": "cc-by-nc", "cc by sa 4 0": "cc-by-sa",
+}
+TEMPLATES += [(label, *[f"spdx license identifier {name}"] * 2) for name, label in IDENTIFIERS.items()]
+# Key phrases whose places are counted and reported.
+BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -58,7 +82,7 @@ def _quoted(words: list[str]) -> str:
 
 
 def licence_places(docs: DataFrame) -> DataFrame:
-    """Add ``words`` and ``places`` (label, start, share of the notice found) to ``doc_id`` of each row."""
+    """Add ``words`` and ``places`` (label, start, whether a base phrase, share of the notice found) to ``doc_id`` of each row."""
     postings = rare_postings(document_counts(docs))
     rare = sorted({p[0] for p in postings})
     lists = [[f"struct({t} AS t, {at} AS at, '{second}' AS second, {second_at} AS second_at)"
@@ -66,14 +90,14 @@ def licence_places(docs: DataFrame) -> DataFrame:
     index = "map(" + ", ".join(f"'{w}', array({', '.join(entries)})" for w, entries in zip(rare, lists)) + ")"
     templates = "array(" + ", ".join(
         f"struct('{label}' AS label, {_quoted(phrase.split())} AS phrase, {_quoted(notice.split())} AS notice, "
-        f"{notice[:notice.index(phrase)].count(' ')} AS lead)" for label, notice, phrase in TEMPLATES) + ")"
+        f"{notice[:notice.index(phrase)].count(' ')} AS lead, {phrase in BASE_PHRASES} AS base)" for label, notice, phrase in TEMPLATES) + ")"
     steps = {
         "seen": f"filter(transform(words, (w, i) -> struct(w, i)), x -> array_contains({_quoted(rare)}, x.w))",
         "votes": f"flatten(transform(seen, x -> transform({index}[x.w], p -> struct(x.i - p.at AS start, p AS p))))",
         "agreed": "filter(votes, v -> v.start >= 0 AND get(words, v.start + v.p.second_at) <=> v.p.second)",
         "whole": "filter(transform(agreed, v -> struct(v.start AS start, templates[v.p.t] AS m)), "
                  "c -> slice(words, c.start + 1, size(c.m.phrase)) = c.m.phrase)",
-        "places": "transform(whole, c -> struct(c.m.label AS label, CAST(c.start AS BIGINT) AS start, "
+        "places": "transform(whole, c -> struct(c.m.label AS label, CAST(c.start AS BIGINT) AS start, c.m.base AS base, "
                   "size(filter(transform(c.m.notice, (w, i) -> get(words, c.start - c.m.lead + i)"
                   " <=> w), same -> same)) / size(c.m.notice) AS share))",
     }
@@ -95,7 +119,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     phrase as the template has them, 0 without a notice.  Null and empty texts
     have no words; repeated rows and null ids stay as they are.
     """
-    base = f"filter(places, p -> p.label IN {BASE_LABELS})"
+    base = "filter(places, p -> p.base)"
     labels = "array_join(array_sort(array_distinct(transform({}, p -> p.label))), ',')"
     return licence_places(docs).withColumn("base", F.expr(base)).select(
         "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
