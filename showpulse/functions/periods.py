@@ -53,6 +53,11 @@ def day_end(day) -> Column:
     return F.date_add(_col(day), 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")
 
 
+def hour_start(ts) -> Column:
+    """Start of the clock hour holding a naive timestamp."""
+    return F.to_date(_col(ts)).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(_col(ts)))
+
+
 def week_start(ts) -> Column:
     """Monday of the week holding a timestamp or date."""
     day = F.to_date(_col(ts))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from showpulse.functions.periods import hour_start
 from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
 from showpulse.session import fresh_dir, parquet_exists
@@ -25,11 +26,6 @@ FEW_HOURS = 500
 RESULT_COLUMNS = ["hour_start", "rank", "show_title", "show_id", "viewers"]
 
 
-def hour_start(ts) -> F.Column:
-    """Start of the clock hour holding a naive timestamp."""
-    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
-
-
 def hourly_views(plays: DataFrame, shows: DataFrame, internal: DataFrame) -> DataFrame:
     """Distinct (hour, show, device) rows of the qualifying plays, tagged with their play date."""
     joined = join_show_catalog(qualifying_plays(plays, internal), shows).where(F.col("playback_start").isNotNull())
