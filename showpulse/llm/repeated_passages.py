@@ -112,8 +112,11 @@ def _extensions(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """How far the text goes on as in another copy: ``row_key, edge, forward, more``.
 
     ``pairs(row_key, edge, forward, other_key, other_edge)`` name two texts of
-    ``texts(row_key, text)`` and the places from which they are compared.
+    ``texts(doc_id, row_key, text)`` and the places from which they are compared.
+    Equal texts share a key and are read from the document of the smallest id, so
+    that the copies of one text don't meet in one task.
     """
+    readers = stored(texts.groupBy("row_key").agg(F.min("doc_id").alias("doc_id")), "read-texts")
     left, reach, done = pairs.withColumn("seen", F.lit(0)), FIRST_REACH, None
     while True:
         step = F.when(F.col("forward"), F.col("seen")).otherwise(-F.col("seen"))
@@ -121,7 +124,7 @@ def _extensions(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         wanted = left.select("row_key", "at", "forward").unionAll(left.select("other_key", "other_at", "forward")).distinct()
         near = F.expr(f"IF(forward, substring(CAST(text AS BINARY), at + 1, {reach}), "
                       f"substring(CAST(text AS BINARY), greatest(at - {reach}, 0) + 1, least(at, {reach})))")
-        near = stored(wanted.join(texts, "row_key").select("row_key", "at", "forward", near.alias("near"))
+        near = stored(wanted.join(readers, "row_key").join(texts, ["doc_id", "row_key"]).select("row_key", "at", "forward", near.alias("near"))
                       .dropDuplicates(["row_key", "at", "forward"]), "edges-of-passages")
         other = near.select(F.col("row_key").alias("other_key"), F.col("at").alias("other_at"), "forward",
                             F.col("near").alias("other_near"))
@@ -171,7 +174,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
              for edge, forward, end, size in (("start", "false", "head", "0"), ("end", "true", "tail", "tail.size"))]
     pairs = runs.select(*text, F.explode(F.expr(f"array({', '.join(edges)})")).alias("e")).select(*text, "e.*")
     pairs = pairs.where("other != doc_id").drop("doc_id", "other").distinct()
-    more = _extensions(pairs, rows.select("row_key", "text"))
+    more = _extensions(pairs, rows)
     before = more.where("NOT forward").select("row_key", F.col("edge").alias("start"), F.col("more").alias("before"))
     after = more.where("forward").select("row_key", F.col("edge").alias("end"), F.col("more").alias("after"))
     exact = runs.join(before, ["row_key", "start"]).join(after, ["row_key", "end"]).select(
