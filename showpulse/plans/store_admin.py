@@ -110,27 +110,22 @@ def drop_results(spark: SparkSession, tables_dir: str, store_dir: str | None = N
 def glob_matches(patterns: DataFrame, keys: DataFrame, pattern_col: str = "arg") -> DataFrame:
     """Pairs of a pattern row and a key row whose ``cache_key`` matches the glob.
 
-    Patterns without wildcards join on the whole key, and patterns whose first
-    ``:``-separated segment is literal join on that segment; both are
-    equi-joins.  Only patterns with a wildcard in the first segment (or NULL,
-    matching everything) are compared with every key.
+    Patterns without wildcards join on the whole key.  A part between colons (or
+    the ends) that has no wildcard must stand in the key as a whole part, too, so
+    other patterns join on the longest of these.  Only patterns without any such
+    part (or NULL, matching everything) are compared with every key.
     """
     pat = F.col(pattern_col)
-    star, mark = F.instr(pat, "*"), F.instr(pat, "?")
-    first_wild = F.least(F.when(star > 0, star), F.when(mark > 0, mark))
-    colon = F.instr(pat, ":")
-    kind = (F.when(pat.isNotNull() & first_wild.isNull(), "exact")
-            .when(pat.isNotNull() & (colon > 0) & (colon < first_wild), "segment")
-            .otherwise("scan"))
-    tagged = patterns.withColumn("_kind", kind).withColumn("_segment", F.substring_index(pat, ":", 1))
-    exact = tagged.where(F.col("_kind") == "exact").join(
-        keys, F.col(pattern_col) == keys["cache_key"])
-    seg_keys = keys.withColumn("_segment", F.substring_index("cache_key", ":", 1))
-    segment = (tagged.where(F.col("_kind") == "segment").join(seg_keys, "_segment")
-               .where(matches_glob(F.col("cache_key"), F.col(pattern_col))))
-    scan = tagged.where(F.col("_kind") == "scan").join(keys, matches_glob(keys["cache_key"], F.col(pattern_col)))
+    literal = F.filter(F.split(pat, ":"), lambda part: (part != "") & ~part.rlike("[*?]"))
+    longest = F.array_max(F.transform(literal, lambda part: F.struct(F.length(part).alias("length"), part.alias("part"))))
+    tagged = patterns.withColumn("_exact", F.coalesce(~pat.rlike("[*?]"), F.lit(False))).withColumn("_part", longest["part"])
+    matching = matches_glob(F.col("cache_key"), pat)
+    exact = tagged.where("_exact").join(keys, pat == keys["cache_key"])
+    key_parts = keys.withColumn("_part", F.explode(F.array_distinct(F.split("cache_key", ":"))))
+    by_part = tagged.where("NOT _exact AND _part IS NOT NULL").join(key_parts, "_part").where(matching)
+    scan = tagged.where("NOT _exact AND _part IS NULL").join(keys, matching)
     cols = patterns.columns + [c for c in keys.columns if c not in patterns.columns]
-    return exact.select(*cols).unionByName(segment.select(*cols)).unionByName(scan.select(*cols))
+    return exact.select(*cols).unionByName(by_part.select(*cols)).unionByName(scan.select(*cols))
 
 
 def run_cache_commands(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ The keys and values below are made up for the test.
 """
 
 import datetime as dt
+import fnmatch
 import re
 
 from pyspark.sql import functions as F
@@ -61,6 +62,16 @@ def test_commands_match_simulation(spark, tmp_path):
     assert sorted(r.cache_key for r in result_store.read_store(spark, store).collect()) == sorted(final)
 
 
+def test_pattern_join_equals_comparing_every_pair(spark):
+    """Patterns with whole literal parts anywhere, only cut ones, none, empty parts and repeated rows."""
+    keys = ["a:b:c", "a:b", "b", "ab:c", "a::c", ":", "", "b:b:b", "a:B:c", "a%:b_:c", "x:a:b:c:y"]
+    patterns = ["*:b:*", "*:b:*", "a:*", "*:c", "?:b", "*b*", "*", "?", "a:?:c", "a::*", "*::*", "b", ":", "", "a%:*", "*:b_:c", "x*:b:c:?", "a*:c", None]
+    asked = spark.createDataFrame(list(enumerate(patterns)), "cmd_id long, arg string")
+    found = store_admin.glob_matches(asked, spark.createDataFrame([(k,) for k in keys], "cache_key string"))
+    pairs = [(n, k) for n, p in enumerate(patterns) for k in keys if p is None or fnmatch.fnmatchcase(k, p)]
+    assert sorted((r.cmd_id, r.cache_key) for r in found.collect()) == sorted(pairs)
+
+
 def test_decoded_elements_and_validation(spark):
     tables = data_dir("sf0.01")
     decoded = store_admin.decode_payloads(spark, tables)
