@@ -4,10 +4,10 @@ rankings, and reporting each run.
 A requested run names a period (start and end text), an optional market and
 the number of shows wanted.  Its result goes to the store under
 ``NS:popularity:curated:S:E:M``.  Instead of one query per run, all runs are
-computed in one pass: the distinct periods are expanded to their days and
-equi-joined to the plays on play date (and market), so a play meets only the
-periods that contain it, and every period-and-market ranking is grouped at
-once.  Distinct counts are computed per period from plays, never added up.
+computed in one pass: plays are reduced to what each part of time adds to the
+audience of a show and market, and every period adds up the parts it is made
+of.  A device counts in the part of its first play in the period, so counts
+are exact for each period.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from showpulse.functions.payloads import RANKING_FIELDS, encode_ranking, payload_elements
-from showpulse.functions.periods import bound_timestamp, market_label, result_key, slice_label
+from showpulse.functions.periods import bound_timestamp, market_label, result_key
 from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
-from showpulse.plans.popularity import DEFAULT_END, DEFAULT_START, show_plays, rank_shows
+from showpulse.plans.popularity import DEFAULT_END, DEFAULT_START, market_slices, show_plays, rank_shows
 from showpulse.session import fresh_dir, parquet_exists
 from showpulse.sources import result_store
 from showpulse.sources.tables import Tables
@@ -82,26 +82,55 @@ def run_summary(spark: SparkSession, tables_dir: str, store_dir: str | None = No
         "result_key", F.greatest(F.col("stored_rows"), F.lit(0)).cast("long").alias("rows_count"))
 
 
+def new_members(plays: DataFrame) -> DataFrame:
+    """Viewers and sessions of every show and market, each with its part of time and the one it was last seen in.
+
+    ``plays`` are cut into parts of time (column ``part``).  A device has its
+    first play of a period in the one part that lies in the period while
+    ``since`` does not.  So adding up such rows counts it once in any period.
+    """
+    both = F.array(F.struct(F.lit("viewers").alias("kind"), F.col("device_id").alias("member")),
+                   F.struct(F.lit("sessions").alias("kind"), F.col("session_id").alias("member")))
+    # Everything about one member and show travels once; markets are told apart where it arrives.
+    seen = (plays.select(*m.SHOW_KEY, "dma_id", "part", F.explode(both).alias("m")).select("*", "m.*").where("member IS NOT NULL")
+            .groupBy(*m.SHOW_KEY, "kind", "member").agg(F.collect_set(F.struct("dma_id", "part")).alias("seen")))
+    sliced = market_slices(seen.select(*m.SHOW_KEY, "kind", "member", F.explode("seen").alias("s")).select("*", "s.*"))
+    before = Window.partitionBy("market", *m.SHOW_KEY, "kind", "member").orderBy("part")
+    return sliced.select("market", *m.SHOW_KEY, "part", F.lag("part").over(before).alias("since"),
+                         *[F.when(F.col("kind") == k, 1).alias(k) for k in ("viewers", "sessions")])
+
+
 def period_audience(t: Tables, specs: DataFrame) -> DataFrame:
     """Show audience of every (start_ts, end_ts, market) period at once.
 
-    ``market`` is ``global`` or a market id as text.  Periods are expanded to
-    the dates they cover; each play is keyed once by (date, ``global``) and
-    once by (date, its market), so one equi-join on (date, market) meets every
-    period containing the play.  The exact bounds are applied after the join.
+    ``market`` is ``global`` or a market id as text.  Days are cut where a
+    period starts or ends, so every period is made of whole parts.  Plays are
+    reduced to what each part adds to the audience of a show and market, and
+    the periods add up these rows, so no play is copied for the periods it
+    lies in.
     """
+    asked = specs.where(F.col("start_ts") <= F.col("end_ts"))
+    days = asked.select(*SPEC, F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts"))).alias("play_date"))
+    cut = F.explode(F.array("start_ts", F.col("end_ts") + F.expr("INTERVAL 1 MICROSECOND"))).alias("cut")
+    cuts = asked.select(cut).groupBy(F.to_date("cut").alias("play_date")).agg(F.collect_set("cut").alias("cuts"))
+    covered = days.select("play_date").distinct().join(cuts, "play_date", "left")
     plays = join_show_catalog(qualifying_plays(t.play_log, t.internal_traffic), t.show_content)
     # On a log stored by play date, joining on the partition column lets Spark
     # prune the days no period covers.
     play_date = F.col("play_date") if "play_date" in plays.columns else F.to_date("playback_start")
-    plays = plays.select(play_date.alias("play_date"), "playback_start", "device_id",
-                         "session_id", "duration_s", *m.SHOW_KEY,
-                         F.explode(F.array_compact(F.array(F.lit("global"), slice_label("dma_id")))).alias("market"))
-    days = (specs.where(F.col("start_ts") <= F.col("end_ts"))
-            .select(*SPEC, F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts"))).alias("play_date")))
-    tagged = days.join(plays, ["play_date", "market"])
-    inside = tagged.where(F.col("playback_start").between(F.col("start_ts"), F.col("end_ts")))
-    return m.show_audience(inside, by=SPEC)
+    last_cut = F.array_max(F.filter("cuts", lambda c: c <= F.col("playback_start")))
+    plays = plays.withColumn("play_date", play_date).join(covered, "play_date").select(
+        *m.SHOW_KEY, "dma_id", "device_id", "session_id", "duration_s",
+        F.coalesce(last_cut, F.col("play_date").cast("timestamp_ntz")).alias("part"))
+    seconds = market_slices(plays).select("market", *m.SHOW_KEY, "part", F.col("duration_s").cast("decimal(20,0)").alias("duration_s"))
+    added = (new_members(plays).unionByName(seconds, allowMissingColumns=True).groupBy("market", *m.SHOW_KEY, "part", "since")
+             .agg(*[F.sum(c).alias(c) for c in ("viewers", "sessions", "duration_s")]))
+    inside = F.col("part").between(F.col("start_ts"), F.col("end_ts")) & (F.col("since").isNull() | (F.col("since") < F.col("start_ts")))
+    # All rows of a show and market meet, so a period is added up where they are.
+    tagged = (added.repartition("market", *m.SHOW_KEY).withColumn("play_date", F.to_date("part"))
+              .join(days, ["market", "play_date"]).where(inside))
+    return tagged.groupBy(*SPEC, *m.SHOW_KEY).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("viewers", "sessions")],
+                                                  m.minutes().alias("duration_minutes"))
 
 
 def _plan_runs(t: Tables):
