@@ -136,23 +136,22 @@ def period_audience(t: Tables, specs: DataFrame) -> DataFrame:
 def _plan_runs(t: Tables):
     """Checked runs with their ranking sizes, and the ranking of every period as deep as its runs ask for.
 
-    The plays are aggregated once: the audience of all periods is written to
-    the working folder, and both the sizes and the rankings are read from there.
+    The plays are aggregated once: the rankings are written to the working
+    folder, and the sizes are read from there, too.
     """
     runs = checked_runs(t.job_runs)
     valid = runs.where(F.col("reason").isNull())
     # Per period, the most rows any of its runs can ask for.
     needed = valid.where(F.col("item_count") > 0).groupBy(*SPEC).agg(F.max("item_count").alias("k_needed"))
-    path = f"{fresh_dir(t.spark, 'period-audience')}/rows"
-    period_audience(t, needed.select(*SPEC)).write.parquet(path)
-    audience = t.spark.read.parquet(path)
     # No run needs more rows than the largest item count, so a top-k with that
     # bound lets every partition keep only that many rows per period before
     # the final sort.
     k_max = needed.agg(F.max("k_needed")).first()[0] or 0
-    ranked = (m.top_k(audience, m.show_order(), k_max, by=SPEC).join(needed, SPEC)
-              .where(F.col("rank") <= F.col("k_needed")).drop("k_needed"))
-    groups = audience.groupBy(*SPEC).agg(F.count(F.lit(1)).alias("groups"))
+    path = f"{fresh_dir(t.spark, 'period-rankings')}/rows"
+    (m.top_k(period_audience(t, needed.select(*SPEC)), m.show_order(), k_max, by=SPEC).join(needed, SPEC)
+     .where(F.col("rank") <= F.col("k_needed")).drop("k_needed").write.parquet(path))
+    ranked = t.spark.read.parquet(path)
+    groups = ranked.groupBy(*SPEC).agg(F.count(F.lit(1)).alias("groups"))
     sized = runs.join(groups, SPEC, "left").withColumn(
         "rows_count",
         F.when(F.col("reason").isNull(),
