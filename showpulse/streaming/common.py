@@ -21,26 +21,35 @@ from showpulse.session import fresh_dir
 from showpulse.sources.tables import table_path
 
 
-def play_log_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+# Files that wait are taken together up to this size.  Every micro-batch looks up what earlier ones stored, so a
+# backlog of many small files taken one by one costs time that grows with the square of their number.
+BATCH_SIZE = 1 << 30
+
+
+def play_log_stream(spark: SparkSession, source: str, files_per_batch: int | None = None, batch_size: int | None = None) -> DataFrame:
     """The playback log as a stream of Parquet files arriving in folder ``source``.
 
-    Files are read with the declared schema, oldest first.
+    Files are read with the declared schema, oldest first.  A micro-batch takes
+    ``files_per_batch`` files or, without that, as many as make up
+    ``batch_size`` bytes; with neither, all that wait.
     """
     reader = spark.readStream.schema(schemas.PLAY_LOG)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    elif batch_size:
+        reader = reader.option("maxBytesPerTrigger", str(batch_size))
     return reader.parquet(source)
 
 
 def log_stream(spark: SparkSession, tables_dir: str, source: str | None,
-               files_per_batch: int | None) -> DataFrame:
+               files_per_batch: int | None, batch_size: int | None = BATCH_SIZE) -> DataFrame:
     """Stream an arrival folder, or by default the ``play_log`` table of ``tables_dir``, one file or many.
 
     A stream takes a single file only if its path is a pattern, so the last
     letter of the table's name is written as one.
     """
     table = table_path(tables_dir, "play_log")
-    return play_log_stream(spark, source or f"{table[:-1]}[{table[-1]}]", files_per_batch)
+    return play_log_stream(spark, source or f"{table[:-1]}[{table[-1]}]", files_per_batch, batch_size)
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str,

@@ -41,7 +41,7 @@ def stream_dedupe_plays(spark: SparkSession, tables_dir: str, source: str | None
         (unseen.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint-events")
          .trigger(availableNow=True).start(out_dir).awaitTermination())
 
-    run_until_caught_up(log_stream(spark, tables_dir, source, files_per_batch), f"{root}/checkpoint", pass_on)
+    run_until_caught_up(log_stream(spark, tables_dir, source, files_per_batch, batch_size=None), f"{root}/checkpoint", pass_on)
     if not parquet_exists(spark, out_dir):
         return spark.createDataFrame([], schemas.PLAY_LOG)
     return spark.read.schema(schemas.PLAY_LOG).parquet(out_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from showpulse.functions.payloads import encode_ranking
-from showpulse.functions.periods import DEFAULT_NAMESPACE, in_week, week_result_key, week_start
+from showpulse.functions.periods import DEFAULT_NAMESPACE, in_week, slice_label, week_result_key, week_start
 from showpulse.operators import metrics as m
 from showpulse.operators.plays import join_show_catalog, qualifying_plays
 from showpulse.plans.calendar import WEEKLY_RANKINGS_SQL
@@ -34,32 +34,35 @@ GAINS = T.StructType(_GROUP_FIELDS + [T.StructField("viewers", T.LongType()), T.
 
 
 def weekly_plays(plays: DataFrame, shows: DataFrame, internal: DataFrame) -> DataFrame:
-    """Qualifying plays of each week, once in the global slice and once in their market: group, device, session, seconds."""
+    """Qualifying plays joined to their shows, with the week they count in."""
     joined = join_show_catalog(qualifying_plays(plays, internal), shows)
-    weekly = joined.where(in_week("playback_start")).withColumn("week_start", week_start("playback_start"))
-    return m.per_session(market_slices(weekly), GROUP)
+    return joined.where(in_week("playback_start")).withColumn("week_start", week_start("playback_start"))
 
 
 def group_members(plays: DataFrame) -> DataFrame:
-    """The distinct devices and sessions of every group."""
+    """Devices and sessions of every play, each with its slot and the market of the play, if known."""
     both = F.array(F.struct(F.lit("viewers").alias("kind"), F.col("device_id").alias("member")),
                    F.struct(F.lit("sessions").alias("kind"), F.col("session_id").alias("member")))
-    members = plays.select(*GROUP, F.explode(both).alias("m")).select(*GROUP, "m.*").where("member IS NOT NULL").distinct()
-    return members.withColumn("slot", F.pmod(F.xxhash64("member"), F.lit(SLOTS)).cast("int"))
+    members = plays.select("week_start", *m.SHOW_KEY, slice_label("dma_id").alias("market"), F.explode(both).alias("m")).select("*", "m.*")
+    return members.drop("m").where("member IS NOT NULL").withColumn("slot", F.pmod(F.xxhash64("member"), F.lit(SLOTS)).cast("int"))
 
 
 def unseen(members: DataFrame, stored: DataFrame) -> DataFrame:
-    """Members that the stored ones of the same group lack."""
-    keys = [*GROUP, "kind", "member"]
-    new, old = members.alias("new"), stored.select(*keys).alias("old")
-    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) if c in m.SHOW_KEY else F.col(f"new.{c}") == F.col(f"old.{c}") for c in keys]
-    return new.join(old, same, "left_anti")
+    """Members of each group, the global ones included, that the stored ones lack.
+
+    All markets of a member travel together, so it is shuffled once.
+    """
+    key = ["week_start", *m.SHOW_KEY, "kind", "member", "slot"]
+    both = members.select(*key, "market", F.lit(True).alias("new")).unionByName(
+        stored.select(*key, F.col("market").alias("held"), F.lit(False).alias("new")), allowMissingColumns=True)
+    seen = both.groupBy(*key).agg(F.collect_set("market").alias("markets"), F.collect_set("held").alias("held"), F.max("new").alias("new"))
+    fresh = F.array_except(F.concat(F.array(F.lit("global")), F.col("markets")), F.col("held"))
+    return seen.where("new").select(*key, F.explode(fresh).alias("market"))
 
 
-def gained_audience(plays: DataFrame, members: DataFrame) -> DataFrame:
-    """Viewers, sessions and seconds that a batch adds, from its plays and the members it brings in."""
+def gained_audience(seconds: DataFrame, members: DataFrame) -> DataFrame:
+    """Viewers, sessions and seconds that a batch adds, from its seconds per group and the members it brings in."""
     counts = members.groupBy(*GROUP).agg(*[F.count(F.when(F.col("kind") == k, True)).alias(k) for k in ("viewers", "sessions")])
-    seconds = plays.groupBy(*GROUP).agg(F.sum("duration_s").cast("decimal(28,0)").alias("duration_s"))
     return counts.unionByName(seconds, allowMissingColumns=True)
 
 
@@ -77,7 +80,7 @@ def week_payloads(rankings: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> Da
 
 def refresh_popularity(spark: SparkSession, tables_dir: str, source: str | None = None,
                        state_dir: str | None = None, store_dir: str | None = None, k: int = 10,
-                       files_per_batch: int | None = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Stream the log, add each batch to the weeks it touches, publish them; return all rankings.
 
     A device or session counts in the first batch that brings it to a week,
@@ -99,20 +102,24 @@ def refresh_popularity(spark: SparkSession, tables_dir: str, source: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id).cast("long").alias("batch_id")
-        work = fresh_dir(spark, "weekly-plays")
-        weekly_plays(batch, shows, internal).write.parquet(f"{work}/plays")
-        plays = spark.read.parquet(f"{work}/plays")
-        weeks = distinct_values(plays, "week_start")
+        work = fresh_dir(spark, "weekly-seconds")
+        plays = weekly_plays(batch, shows, internal)
+        (market_slices(plays).groupBy(*GROUP).agg(F.sum(F.col("duration_s").cast("decimal(20,0)")).cast("decimal(28,0)").alias("duration_s"))
+         .write.parquet(f"{work}/seconds"))
+        seconds = spark.read.parquet(f"{work}/seconds")
+        weeks = distinct_values(seconds, "week_start")
         if not weeks:
             return
         members = group_members(plays)
+        stored = spark.createDataFrame([], MEMBERS)
         if parquet_exists(spark, members_dir):
             stored = spark.read.schema(MEMBERS).parquet(members_dir).where(F.col("week_start").isin(weeks) & (F.col("batch_id") < batch_id))
             slots = distinct_values(members, "slot")
-            members = unseen(members, stored.where(F.col("slot").isin(slots)) if len(slots) < SLOTS // 2 else stored)
-        overwrite_partitions(members.select("*", number).sortWithinPartitions("week_start", "slot"), members_dir, ["week_start", "batch_id"])
+            stored = stored.where(F.col("slot").isin(slots)) if len(slots) < SLOTS // 2 else stored
+        overwrite_partitions(unseen(members, stored).select("*", number).sortWithinPartitions("week_start", "slot"), members_dir,
+                             ["week_start", "batch_id"])
         added = spark.read.schema(MEMBERS).parquet(members_dir).where(F.col("week_start").isin(weeks) & (F.col("batch_id") == batch_id))
-        overwrite_partitions(gained_audience(plays, added).select("*", number), gains_dir, ["week_start", "batch_id"])
+        overwrite_partitions(gained_audience(seconds, added).select("*", number), gains_dir, ["week_start", "batch_id"])
         gains = spark.read.schema(GAINS).parquet(gains_dir).where(F.col("week_start").isin(weeks) & (F.col("batch_id") <= batch_id))
         overwrite_partitions(week_rankings(gains, k), rankings_dir, ["week_start"])
         fresh = spark.read.parquet(rankings_dir).where(F.col("week_start").isin(weeks))

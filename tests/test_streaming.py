@@ -105,3 +105,23 @@ def test_visits_after_late_rows_and_restart_equal_batch(spark):
     assert_same_rows(final.collect(), expected)
     ended = visits.reported_visits(spark, state, ended_by="2024-02-01 00:00:00").collect()
     assert_same_rows(ended, [r for r in expected if r[2] <= dt.datetime(2024, 1, 31, 23, 30)])
+
+
+def test_waiting_files_are_taken_together(spark):
+    tables = data_dir("sf0.001")
+    _, chunks = _arrivals(spark, tables, parts=6)
+    source = tempfile.mkdtemp(prefix="incoming-")
+    _feed(chunks, source, len(chunks))
+    for job in (refresh.refresh_popularity, trending.live_trending_shows, visits.stream_session_ends):
+        state = tempfile.mkdtemp(prefix="backlog-state-")
+        job(spark, tables, source=source, state_dir=state)
+        assert [n for n in os.listdir(f"{state}/checkpoint/commits") if n.isdigit()] == ["0"]
+
+
+def test_files_taken_one_by_one_give_the_same_weeks(spark):
+    tables = data_dir("sf0.001")
+    _, chunks = _arrivals(spark, tables, parts=3)
+    source = tempfile.mkdtemp(prefix="incoming-")
+    _feed(chunks, source, len(chunks))
+    found = refresh.refresh_popularity(spark, tables, source=source, files_per_batch=1)
+    assert_same_rows(found.collect(), calendar.weekly_rankings(spark, tables).collect())
