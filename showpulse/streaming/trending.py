@@ -48,7 +48,7 @@ def hourly_top_shows(gains: DataFrame, k: int = 5) -> DataFrame:
 
 
 def live_trending_shows(spark: SparkSession, tables_dir: str, source: str | None = None,
-                        state_dir: str | None = None, k: int = 5, files_per_batch: int | None = 1) -> DataFrame:
+                        state_dir: str | None = None, k: int = 5, files_per_batch: int | None = None) -> DataFrame:
     """Stream the log and keep each hour's top k current; return every hour's result.
 
     A device counts for an hour and show in the first batch that brings it
