@@ -12,7 +12,7 @@ batch that is repeated after a failure replaces its own rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from showpulse.operators.running import earlier
 from showpulse.session import fresh_dir, parquet_exists
@@ -57,6 +57,15 @@ def _days(begin: Column, end: Column) -> Column:
     return F.explode(F.sequence(F.floor(begin / DAY), F.floor(end / DAY)))
 
 
+def daily_spans(moments: DataFrame) -> DataFrame:
+    """Spans of ``moments(device_id, begin)`` with less than the silence between them, cut at midnight."""
+    day = Window.partitionBy("device_id", "day").orderBy("begin")
+    silent = F.col("begin") - F.lag("begin").over(day) >= SILENCE
+    opened = moments.withColumn("day", F.floor(F.col("begin") / DAY)).withColumn("opens", F.when(silent, 1).otherwise(0))
+    numbered = opened.withColumn("span", F.sum("opens").over(day))
+    return numbered.groupBy("device_id", "day", "span").agg(F.min("begin").alias("begin"), F.max("begin").alias("end")).drop("day", "span")
+
+
 def joined_spans(spans: DataFrame) -> DataFrame:
     """Join ``spans(device_id, begin, end)`` of a device with less than the silence between them."""
     spans = spans.groupBy("device_id", "begin").agg(F.max("end").alias("end"))
@@ -103,7 +112,7 @@ def reported_visits(spark: SparkSession, state_dir: str, ended_by: str | None =
 
 
 def stream_session_ends(spark: SparkSession, tables_dir: str, source: str | None = None, state_dir: str | None = None,
-                        files_per_batch: int | None = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Stream the log and keep each device's visits current; return all visits once the input has ended.
 
     While the stream runs, :func:`reported_visits` gives the visits that are
@@ -123,8 +132,8 @@ def stream_session_ends(spark: SparkSession, tables_dir: str, source: str | None
             return
         events = spark.read.schema(EVENTS).parquet(events_dir).where(F.col("batch_id") <= batch_id)
         work = fresh_dir(spark, "visit-changes")
-        new = events.where(F.col("batch_id") == batch_id).select("device_id", F.col("start").alias("begin"), F.col("start").alias("end"))
-        joined_spans(new).write.parquet(f"{work}/spans")
+        new = events.where(F.col("batch_id") == batch_id).select("device_id", F.col("start").alias("begin"))
+        joined_spans(daily_spans(new)).write.parquet(f"{work}/spans")
         spans = spark.read.parquet(f"{work}/spans")
         touched = spans.limit(0)
         if parquet_exists(spark, visits_dir):
