@@ -37,14 +37,15 @@ def peak_audiences(plays: DataFrame, by: list[str], slice_hours: int = SLICE_HOU
     timed = plays.where("device_id IS NOT NULL AND playback_start IS NOT NULL AND duration_s > 0").withColumn(
         "start", F.timestamp_diff("MICROSECOND", epoch, "playback_start"))
     end = F.expr(f"CASE WHEN duration_s >= {NEVER // SECOND} - start div {SECOND} THEN {NEVER} ELSE start + duration_s * {SECOND} END")
-    spans = timed.groupBy(*by, "device_id", "start").agg(F.max(end).alias("end"))
-    covered = earlier(spans, [*by, "device_id"], "start", "end", F.max, "until", length).withColumn("until", F.array_max("until"))
+    # Plays with the same start need no grouping: the later one in line keeps only what goes on beyond the others.
+    spans = timed.select(*by, "device_id", "start", end.alias("end"))
+    covered = earlier(spans, [*by, "device_id"], "start", "end", F.max, "until", length)
     pieces = covered.where("until IS NULL OR end > until").withColumn("start", F.greatest("start", "until"))
     steps = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("step")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")))
     steps = (pieces.select(*by, F.explode(steps).alias("s")).where(f"s.at < {NEVER}").groupBy(*by, F.col("s.at").alias("at"))
              .agg(F.sum("s.step").alias("step")).where("step != 0"))
     watching = earlier(steps, by, "at", "step", F.sum, "open", length).withColumn(
-        "watching", F.col("step") + F.aggregate("open", F.lit(0).cast("long"), lambda a, b: a + b))
+        "watching", F.col("step") + F.coalesce("open", F.lit(0)))
     first = F.expr("max(struct(watching, -at AS sooner))")
     return watching.groupBy(*by).agg(first.alias("peak")).select(
         *by, F.col("peak.watching").alias("peak_viewers"), F.timestamp_add("MICROSECOND", -F.col("peak.sooner"), epoch).alias("peak_start"))

@@ -70,10 +70,10 @@ def joined_spans(spans: DataFrame) -> DataFrame:
     """Join ``spans(device_id, begin, end)`` of a device with less than the silence between them."""
     spans = spans.groupBy("device_id", "begin").agg(F.max("end").alias("end"))
     seen = earlier(spans, ["device_id"], "begin", "end", F.max, "until", DAY)
-    silent = F.col("begin") - F.array_max("until") >= SILENCE
+    silent = F.col("begin") - F.col("until") >= SILENCE
     opened = seen.select("device_id", "begin", "end", F.when(F.coalesce(silent, F.lit(True)), 1).otherwise(0).alias("opens"))
     counted = earlier(opened, ["device_id"], "begin", "opens", F.sum, "before", DAY)
-    visit = F.col("opens") + F.aggregate("before", F.lit(0).cast("long"), lambda a, b: a + b)
+    visit = F.col("opens") + F.coalesce("before", F.lit(0))
     return counted.groupBy("device_id", visit.alias("visit")).agg(F.min("begin").alias("begin"), F.max("end").alias("end")).drop("visit")
 
 
