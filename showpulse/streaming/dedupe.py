@@ -34,11 +34,11 @@ def stream_dedupe_plays(spark: SparkSession, tables_dir: str, source: str | None
     firsts_dir, out_dir = f"{root}/first-copies", f"{root}/events"
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        first_deliveries(batch).write.mode("append").parquet(firsts_dir)
+        first_deliveries(batch).write.mode("append").option("compression", "zstd").parquet(firsts_dir)
         session = batch.sparkSession  # the stream's own copy of the caller's session
         session.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
         unseen = play_log_stream(session, firsts_dir).dropDuplicates(["event_id"])
-        (unseen.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint-events")
+        (unseen.writeStream.format("parquet").option("compression", "zstd").option("checkpointLocation", f"{root}/checkpoint-events")
          .trigger(availableNow=True).start(out_dir).awaitTermination())
 
     run_until_caught_up(log_stream(spark, tables_dir, source, files_per_batch, batch_size=None), f"{root}/checkpoint", pass_on)

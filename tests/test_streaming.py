@@ -125,3 +125,11 @@ def test_files_taken_one_by_one_give_the_same_weeks(spark):
     _feed(chunks, source, len(chunks))
     found = refresh.refresh_popularity(spark, tables, source=source, files_per_batch=1)
     assert_same_rows(found.collect(), calendar.weekly_rankings(spark, tables).collect())
+
+
+def test_first_copies_are_stored_densely(spark):
+    state = tempfile.mkdtemp(prefix="dedupe-state-")
+    dedupe.stream_dedupe_plays(spark, data_dir("sf0.001"), state_dir=state)
+    for folder in ("first-copies", "events"):
+        files = [n for n in os.listdir(f"{state}/{folder}") if n.endswith(".parquet")]
+        assert files and all(".zstd." in n for n in files)
