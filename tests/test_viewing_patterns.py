@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from showpulse import schemas
+from showpulse.operators import matrices
 from showpulse.plans import shifts, title_matches, walks
 from showpulse.plans.also_watched import show_pairs
 from showpulse.plans.sequences import frequent_sequences
@@ -56,6 +57,32 @@ def test_walks_equal_a_dense_solution(spark):
         assert np.allclose([r.score for r in own], [exact[show, r.other_show_id // 10] for r in own], rtol=1e-3)
 
 
+def test_products_send_a_block_once_for_each_square(spark):
+    """Eight by eight blocks in squares of four a side: both factors reach two squares, not eight pairs of blocks."""
+    full = np.random.default_rng(3).random((16, 16))
+    apart = np.where(np.add.outer(np.arange(16) // 8, np.arange(16) // 8) == 1, 0, full)
+    places = np.arange(16)
+
+    def table(numbers):
+        entries = [(int(r), int(c), float(numbers[r, c])) for r in places for c in places if numbers[r, c]]
+        return matrices.from_entries(spark.createDataFrame(entries, "row long, col long, value double"), block=2).cache()
+
+    def numbers(matrix):
+        found = np.zeros((16, 16))
+        for r in matrix.collect():
+            found[r.i * 2:r.i * 2 + 2, r.j * 2:r.j * 2 + 2] += np.frombuffer(r.cells, matrices.CELL).reshape(2, 2)
+        return found
+
+    a, b = table(full), table(apart)
+    assert np.allclose(numbers(matrices.product(a, b, block=2, square=4)), full @ apart, rtol=1e-5)
+    assert np.allclose(numbers(matrices.product(b, a, plus_b=True, block=2, square=3)), apart @ full + full, rtol=1e-5)
+    assert matrices.factors(a, a, square=4).count() == 2 * 64 * 2
+    # Numbers that never meet are not sent, nor are blocks kept that stay empty.
+    assert matrices.factors(b, b, square=4).count() == 2 * 32
+    split = table(np.where(np.not_equal.outer(places < 7, places < 7), 0, full))
+    assert matrices.product(split, split, block=2, square=4).count() == 4 * 4 + 5 * 5 - 1
+
+
 def test_busy_devices_are_paired_in_blocks(spark):
     watched = spark.createDataFrame([("a", s, s * 2) for s in range(9)] + [("b", 1, 5)], "device_id string, show_id long, n long")
     found = show_pairs(watched, block_shows=2).collect()
